@@ -105,10 +105,10 @@ f{k} AS MATERIALIZED (SELECT p FROM l{k} GROUP BY p HAVING count(*) >= (SELECT t
     return ",".join(parts)
 
 
-def routine_sql(keys=_ROOM_ACT, time_filter: str = "TRUE", steps: int = 6) -> str:
+def routine_sql(keys=_ROOM_ACT, time_filter: str = "TRUE", steps: int = 6, contexts: str = _CONTEXTS) -> str:
     """Patterns of ``steps`` pairwise different fused steps with frequency >= ceil(0.03 N)."""
     return f"""
-WITH {_CONTEXTS}, {_routine_items(keys)}, {_routine_steps(time_filter)}, {_levels(steps)}
+WITH {contexts}, {_routine_items(keys)}, {_routine_steps(time_filter)}, {_levels(steps)}
 SELECT [[x] FOR x IN p] AS pattern, count(*) AS frequency
 FROM l{steps} SEMI JOIN f{steps} USING (p) GROUP BY p
 """
