@@ -11,16 +11,22 @@ different steps because every prefix of such a pattern is one too.
 AS_OF = "TIMESTAMPTZ '2025-12-01 00:00:00+00'"
 DAY_US = 86_400_000_000
 
-_CONTEXTS = f"""
+def contexts_cte(as_of: str = AS_OF, uploaded_by: str | None = None) -> str:
+    """Composed contexts; with ``uploaded_by`` only records uploaded at or before it."""
+    arrived = f" AND uploaded_at <= {uploaded_by}" if uploaded_by else ""
+    return f"""
 contexts AS MATERIALIZED (
   SELECT context_id,
          {{'id': entity_id, 'name': entity_name}} AS entity,
-         coalesce(observed_at, {AS_OF}) AS time,
+         coalesce(observed_at, {as_of}) AS time,
          CASE WHEN cardinality(location) > 0 THEN location END AS location,
          CASE WHEN cardinality(situation) > 0 THEN situation END AS situation
-  FROM context_log WHERE entity_id IS NOT NULL
+  FROM context_log WHERE entity_id IS NOT NULL{arrived}
 )"""
 
+
+_CONTEXTS = contexts_cte()
+
 COMPOSED_CONTEXTS_SQL = f"WITH {_CONTEXTS} SELECT * FROM contexts"
 
 _ALL_ITEMS = """

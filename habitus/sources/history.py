@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from habitus import schemas
 from habitus.functions.columns import utc_day
@@ -114,7 +115,7 @@ def append_quarantine(refused: DataFrame, store: HistoryStore, import_id: str, m
 
 
 def read_quarantine(spark: SparkSession, store: HistoryStore) -> DataFrame:
-    schema = schemas.QUARANTINE.add("import_id", "string")
+    schema = T.StructType(schemas.QUARANTINE.fields + [T.StructField("import_id", T.StringType())])
     return _read_table(spark, store.quarantine, schema)
 
 
@@ -153,3 +154,50 @@ def export_documents(contexts: DataFrame) -> DataFrame:
 def write_documents(contexts: DataFrame, path: str) -> None:
     """Write contexts as UTF-8 JSON-lines files, one document per line."""
     export_documents(contexts).write.mode("overwrite").text(path)
+
+
+def write_pattern_run(snapshot: DataFrame, path: str, run: str) -> None:
+    """Store one run's (pattern, frequency, discovered_in) rows under partition ``run``.
+
+    Only that run's partition is replaced (dynamic overwrite), so rerunning
+    a cut-off leaves one row per pattern for it and other runs untouched.
+    """
+    (
+        snapshot.select(*schemas.PATTERN_HISTORY.fieldNames())
+        .withColumn("run", F.lit(run))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("run")
+        .parquet(path)
+    )
+
+
+def read_pattern_history(spark: SparkSession, path: str) -> DataFrame:
+    """Every stored pattern snapshot (pattern, frequency, discovered_in)."""
+    schema = T.StructType(schemas.PATTERN_HISTORY.fields + [T.StructField("run", T.StringType())])
+    return _read_table(spark, path, schema).select(*schemas.PATTERN_HISTORY.fieldNames())
+
+
+IMPORTED_FILES = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("file_path", T.StringType()),
+        T.StructField("import_id", T.StringType()),
+    ]
+)
+
+
+def write_imported_files(files: DataFrame, store: HistoryStore, import_id: str) -> None:
+    """Record the file names an import took, replacing only ``import_id``'s partition."""
+    (
+        files.select("file_name", "file_path")
+        .withColumn("import_id", F.lit(import_id))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("import_id")
+        .parquet(store.imported_files)
+    )
+
+
+def read_imported_files(spark: SparkSession, store: HistoryStore) -> DataFrame:
+    return _read_table(spark, store.imported_files, IMPORTED_FILES)
