@@ -82,21 +82,26 @@ def context_itemsets(
     ``attributes`` only the named keys are used. Items are sorted by code
     point, and a context without items gives no row.
     """
-    if attributes is None:
-        items = F.concat(map_items("location", "location"), map_items("situation", "situation"))
-    else:
-        items = selected_items(attributes)
     return (
         contexts.select(
             F.col("entity.id").alias("entity_id"),
             "time",
             "context_id",
-            F.array_sort(items).alias("items"),
+            itemset(attributes).alias("items"),
         )
         .where(F.size("items") > 0)
     )
 
 
+def itemset(attributes: Mapping[str, Iterable[str]] | None = None) -> Column:
+    """The sorted item list of a stored context (see :func:`context_itemsets`)."""
+    if attributes is None:
+        items = F.concat(map_items("location", "location"), map_items("situation", "situation"))
+    else:
+        items = selected_items(attributes)
+    return F.array_sort(items)
+
+
 def exclude_itemsets(itemsets: DataFrame, needle: str = "Door", items: str | Column = "items") -> DataFrame:
     """Drop every record in which some item contains ``needle`` (case-sensitive).
 
