@@ -111,4 +111,4 @@ def contains_pattern(sequence: Column | str, pattern: Column | str, itemsets: bo
 
 def sort_itemsets(pattern: Column | str) -> Column:
     """Sort the items inside every itemset of a pattern."""
-    return F.transform(as_column(pattern), lambda s: F.array_sort(s))
+    return F.transform(as_column(pattern), lambda s: F.sort_array(s))

@@ -89,7 +89,7 @@ def context_itemsets(
             "context_id",
             itemset(attributes).alias("items"),
         )
-        .where(F.size("items") > 0)
+        .where(has_items(attributes))
     )
 
 
@@ -99,7 +99,62 @@ def itemset(attributes: Mapping[str, Iterable[str]] | None = None) -> Column:
         items = F.concat(map_items("location", "location"), map_items("situation", "situation"))
     else:
         items = selected_items(attributes)
-    return F.array_sort(items)
+    return F.sort_array(items)
+
+
+def has_items(attributes: Mapping[str, Iterable[str]] | None = None) -> Column:
+    """True when a stored context gives at least one item.
+
+    Tested on the maps directly, so a filter on it does not rebuild the item
+    list when the optimizer moves it below the projection.
+    """
+    if attributes is None:
+        checks = [
+            F.coalesce(F.exists(F.map_values(c), lambda v: v.isNotNull()), F.lit(False)) for c in ("location", "situation")
+        ]
+    else:
+        checks = [F.col(c).getItem(k).isNotNull() for c, keys in attributes.items() for k in keys]
+    if not checks:
+        return F.lit(False)
+    out = checks[0]
+    for c in checks[1:]:
+        out = out | c
+    return F.coalesce(out, F.lit(False))
+
+
+def exclude_contexts(
+    contexts: DataFrame, needle: str = "Door", attributes: Mapping[str, Iterable[str]] | None = None
+) -> DataFrame | None:
+    """Contexts whose items (see :func:`context_itemsets`) would not contain ``needle``,
+    tested on the maps without building items; None when the test cannot be made there.
+
+    An item reads ``<map>.<key>=<value>``. A needle holding neither ``.`` nor
+    ``=`` lies inside the map name, the key or the value of a matching item,
+    so for such a needle (not inside a map name) the test is a substring
+    test on the keys and non-null values that give items.
+    """
+    maps = list(attributes) if attributes is not None else ["location", "situation"]
+    if not needle or "." in needle or "=" in needle or any(needle in m for m in maps):
+        return None
+    hits = []
+    if attributes is None:
+        for m in maps:
+            hit = F.exists(
+                F.map_entries(m),
+                lambda e: e["value"].isNotNull() & (e["key"].contains(needle) | e["value"].contains(needle)),
+            )
+            hits.append(F.coalesce(hit, F.lit(False)))
+    else:
+        for m, keys in attributes.items():
+            for k in keys:
+                value = F.col(m).getItem(k)
+                hits.append(F.coalesce(value.contains(needle) | F.lit(needle in k) & value.isNotNull(), F.lit(False)))
+    if not hits:
+        return contexts
+    any_hit = hits[0]
+    for h in hits[1:]:
+        any_hit = any_hit | h
+    return contexts.where(~any_hit)
 
 
 def exclude_itemsets(itemsets: DataFrame, needle: str = "Door", items: str | Column = "items") -> DataFrame:

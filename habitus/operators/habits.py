@@ -44,7 +44,7 @@ def mine_entity_patterns(sequences: DataFrame, min_share: float = 0.5, max_steps
     )
     steps = seqs.select(*key, F.posexplode("sequence").alias("pos", "step"))
     positions = materialize(
-        steps.groupBy(*key, "step").agg(F.array_sort(F.collect_list("pos")).alias("positions"))
+        steps.groupBy(*key, "step").agg(F.sort_array(F.collect_list("pos")).alias("positions"))
     )
     occurrences = positions.select(
         *key, F.array("step").alias("pattern"), F.element_at("positions", 1).alias("end")

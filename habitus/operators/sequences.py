@@ -28,7 +28,7 @@ def build_sequences(itemsets: DataFrame, interval_ms: int | None = DAY_MS) -> Da
         if interval_ms <= 0:
             raise ValueError("interval_ms must be positive")
         start = window_start("time", interval_ms)
-    steps = F.array_sort(F.collect_list(F.struct("time", "context_id", "items")))
+    steps = F.sort_array(F.collect_list(F.struct("time", "context_id", "items")))
     return (
         itemsets.select("entity_id", start.alias("window_start"), "time", "context_id", "items")
         .groupBy("entity_id", "window_start")

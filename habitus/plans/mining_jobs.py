@@ -134,7 +134,7 @@ def top_routines_job(spark: SparkSession, tables_dir: str, k: int = 20) -> DataF
 
 
 def _windowed_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    itemsets = exclude_itemsets(context_itemsets(contexts_from_log(spark, tables_dir)))
+    itemsets = routine_itemsets(contexts_from_log(spark, tables_dir), attributes=None)
     return itemsets.withColumn("window_start", window_start("time", DAY_MS))
 
 

@@ -18,6 +18,7 @@ from habitus.functions.columns import utc_day
 from habitus.operators.contexts import (
     ROUTINE_ATTRIBUTES,
     context_itemsets,
+    exclude_contexts,
     exclude_itemsets,
     timestamp_literal,
 )
@@ -33,9 +34,17 @@ def routine_itemsets(
     attributes: Mapping[str, Iterable[str]] | None = ROUTINE_ATTRIBUTES,
     needle: str | None = "Door",
 ) -> DataFrame:
-    """Itemsets of the chosen attribute keys, without records holding ``needle``."""
-    itemsets = context_itemsets(contexts, attributes)
-    return exclude_itemsets(itemsets, needle) if needle is not None else itemsets
+    """Itemsets of the chosen attribute keys, without records holding ``needle``.
+
+    Where the needle allows it, records are dropped on their maps before the
+    items are built, which gives the same rows for less work.
+    """
+    if needle is None:
+        return context_itemsets(contexts, attributes)
+    kept = exclude_contexts(contexts, needle, attributes)
+    if kept is not None:
+        return context_itemsets(kept, attributes)
+    return exclude_itemsets(context_itemsets(contexts, attributes), needle)
 
 
 def routine_sequences(
@@ -90,6 +99,6 @@ def in_period(contexts: DataFrame, start: dt.datetime | str, end: dt.datetime |
 
 
 def write_patterns(patterns: DataFrame, path: str) -> DataFrame:
-    """Store a patterns table and return it as read back."""
-    patterns.select("pattern", F.col("frequency").cast("long")).write.mode("overwrite").parquet(path)
+    """Store a patterns table at a new ``path`` and return it as read back."""
+    patterns.select("pattern", F.col("frequency").cast("long")).write.parquet(path)
     return patterns.sparkSession.read.parquet(path)

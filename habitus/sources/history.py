@@ -51,7 +51,8 @@ def with_partitions(contexts: DataFrame, import_id: str | None = None) -> DataFr
     return out.select(*schemas.HISTORY.fieldNames())
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -59,7 +60,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _read_table(spark: SparkSession, path: str, schema) -> DataFrame:
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
@@ -152,8 +153,8 @@ def export_documents(contexts: DataFrame) -> DataFrame:
 
 
 def write_documents(contexts: DataFrame, path: str) -> None:
-    """Write contexts as UTF-8 JSON-lines files, one document per line."""
-    export_documents(contexts).write.mode("overwrite").text(path)
+    """Write contexts to a new ``path`` as UTF-8 JSON-lines files, one document per line."""
+    export_documents(contexts).write.text(path)
 
 
 def write_pattern_run(snapshot: DataFrame, path: str, run: str) -> None:
