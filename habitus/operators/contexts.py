@@ -82,14 +82,11 @@ def context_itemsets(
     ``attributes`` only the named keys are used. Items are sorted by code
     point, and a context without items gives no row.
     """
-    return (
-        contexts.select(
-            F.col("entity.id").alias("entity_id"),
-            "time",
-            "context_id",
-            itemset(attributes).alias("items"),
-        )
-        .where(has_items(attributes))
+    # Taking the id out first lets the optimizer fold the entity struct away,
+    # so an unused entity name is never read from the scan.
+    keyed = contexts.select(F.col("entity.id").alias("entity_id"), "time", "context_id", "location", "situation")
+    return keyed.where(has_items(attributes)).select(
+        "entity_id", "time", "context_id", itemset(attributes).alias("items")
     )
 
 

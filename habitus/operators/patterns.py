@@ -91,13 +91,13 @@ def top_patterns(patterns: DataFrame, k: int = 20) -> DataFrame:
 def match_patterns(sequences: DataFrame, patterns: DataFrame, itemsets: bool = False) -> DataFrame:
     """One row per sequence and pattern it contains (steps in order, gaps allowed).
 
-    Candidate pairs come from an equi-join on the pattern's first step
-    against the distinct steps of each sequence, so only sequences that
-    hold that step are tested; the subsequence test itself is a JVM fold.
-    With ``itemsets`` a pattern step matches a step that holds all its items
-    (the join then keys on the first item of the first itemset). The
-    pattern side is broadcast by adaptive execution only when its measured
-    size is below the broadcast threshold.
+    Each sequence is paired only with patterns whose first step it holds: the
+    sequence travels with each of its distinct steps into an equi-join on the
+    pattern's first step, and the subsequence test is a JVM fold. With
+    ``itemsets`` a pattern step matches a step that holds all its items (the
+    join then keys on the first item of the first itemset). When the pattern
+    side measures below the broadcast threshold, adaptive execution
+    broadcasts it and the sequences are not shuffled at all.
     """
     key = ["entity_id", "window_start"]
     if itemsets:
@@ -106,11 +106,10 @@ def match_patterns(sequences: DataFrame, patterns: DataFrame, itemsets: bool = F
     else:
         firsts = F.array_distinct("sequence")
         pat_first = F.element_at("pattern", 1)
-    seq_steps = sequences.select(*key, F.explode(firsts).alias("first"))
+    seq_steps = sequences.select(*key, "sequence", F.explode(firsts).alias("first"))
     pat = patterns.select("pattern", pat_first.alias("first"))
-    candidates = seq_steps.join(pat, "first").select(*key, "pattern")
     return (
-        candidates.join(sequences.select(*key, "sequence"), key)
+        seq_steps.join(pat, "first")
         .where(contains_pattern("sequence", "pattern", itemsets=itemsets))
         .select(*key, "pattern")
     )

@@ -47,7 +47,7 @@ from habitus.plans.routines import (
     write_patterns,
 )
 from habitus.plans.tables import read_table
-from habitus.session import scratch_path
+from habitus.session import materialize, scratch_path
 from habitus.sources import feed as feed_source
 from habitus.sources.history import HistoryStore, append_history, append_quarantine, read_history
 
@@ -76,6 +76,12 @@ def quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log.unionByName(feed)
 
 
+def quarantine_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refused records per source and reason, to point at broken gateways and uploads."""
+    refused = quarantine_job(spark, tables_dir)
+    return refused.groupBy("source", "reason").agg(F.count(F.lit(1)).cast("long").alias("records"))
+
+
 def context_itemsets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyed, sorted attribute items of every stored context."""
     return context_itemsets(contexts_from_log(spark, tables_dir))
@@ -149,10 +155,14 @@ def approx_item_support_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def routine_matches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which entity-days contain which daily routine."""
-    contexts = contexts_from_log(spark, tables_dir)
-    routines = mine_daily_routines(contexts)
-    return match_patterns(routine_sequences(contexts), routines)
+    """Which entity-days contain which daily routine.
+
+    The day sequences are built once and checkpointed; mining and matching
+    both read them.
+    """
+    sequences = materialize(routine_sequences(contexts_from_log(spark, tables_dir)))
+    routines = mine_routines(sequences)
+    return match_patterns(sequences, routines)
 
 
 def entity_routine_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -189,3 +189,7 @@ SELECT 'context_feed', feed_id, reason FROM (
   FROM context_feed)
 WHERE reason IS NOT NULL
 """
+
+QUARANTINE_SUMMARY_SQL = f"""
+SELECT source, reason, count(*) AS records FROM ({REFUSED_RECORDS_SQL}) GROUP BY ALL
+"""
