@@ -165,6 +165,33 @@ def routine_matches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return match_patterns(sequences, routines)
 
 
+def routine_start_hours(itemsets: DataFrame, matches: DataFrame, interval_ms: int = DAY_MS) -> DataFrame:
+    """Per routine and UTC hour of a day's first step, the number of entity-days following it.
+
+    The first step of each entity-day is one aggregate over the itemset
+    rows (no sequence arrays); it is joined to the matches on the day key.
+    """
+    key = ["entity_id", "window_start"]
+    starts = itemsets.groupBy("entity_id", window_start("time", interval_ms).alias("window_start")).agg(
+        F.min("time").alias("first_time")
+    )
+    micros = F.unix_micros("first_time")
+    hour = (F.pmod(micros, F.lit(86_400_000_000)) / F.lit(3_600_000_000)).cast("int")
+    return (
+        matches.join(starts, key)
+        .groupBy("pattern", hour.alias("hour"))
+        .agg(F.count(F.lit(1)).cast("long").alias("days"))
+    )
+
+
+def routine_start_hours_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When daily routines start: matched entity-days per routine and UTC hour of their first step."""
+    contexts = contexts_from_log(spark, tables_dir)
+    sequences = materialize(routine_sequences(contexts))
+    matches = match_patterns(sequences, mine_routines(sequences))
+    return routine_start_hours(routine_itemsets(contexts), matches)
+
+
 def entity_routine_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per entity and routine, on how many days the entity followed it."""
     return entity_pattern_days(routine_matches_job(spark, tables_dir))

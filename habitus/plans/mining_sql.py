@@ -193,3 +193,11 @@ WHERE reason IS NOT NULL
 QUARANTINE_SUMMARY_SQL = f"""
 SELECT source, reason, count(*) AS records FROM ({REFUSED_RECORDS_SQL}) GROUP BY ALL
 """
+
+ROUTINE_START_HOURS_SQL = f"""
+WITH {_CONTEXTS}, {_routine_items(_ROOM_ACT)}, {_routine_steps()}, {_levels(6)},
+starts AS (SELECT entity_id, {_WINDOW} AS ws, min(time) AS first_time FROM itemsets GROUP BY ALL),
+m AS (SELECT entity_id, ws, [[x] FOR x IN p] AS pattern FROM l6 SEMI JOIN f6 USING (p))
+SELECT m.pattern, ((epoch_us(s.first_time) % {DAY_US}) // 3600000000)::INTEGER AS hour, count(*) AS days
+FROM m JOIN starts s USING (entity_id, ws) GROUP BY ALL
+"""
