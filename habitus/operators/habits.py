@@ -13,6 +13,7 @@ many day sequences.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,6 +54,7 @@ def mine_entity_patterns(sequences: DataFrame, min_share: float = 0.5, max_steps
     found = [level]
     frequent_steps = level.select("entity_id", F.element_at("pattern", 1).alias("step"))
     extendable = positions.join(frequent_steps, ["entity_id", "step"], "left_semi")
+    held = None
     for _ in range(2, max_steps + 1):
         alive = occurrences.join(level.select("entity_id", "pattern"), ["entity_id", "pattern"], "left_semi")
         extended = alive.join(extendable, key).select(
@@ -60,9 +62,17 @@ def mine_entity_patterns(sequences: DataFrame, min_share: float = 0.5, max_steps
             F.concat("pattern", F.array("step")).alias("pattern"),
             F.try_element_at(F.filter("positions", lambda p: p > F.col("end")), F.lit(1)).alias("end"),
         )
-        occurrences = materialize(extended.where(F.col("end").isNotNull()))
+        # Each level's occurrences are read twice (counted here, extended in
+        # the next level), so they are kept until the next level is counted;
+        # the counted levels themselves are checkpointed.
+        occurrences = extended.where(F.col("end").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
         level = materialize(_frequent(occurrences, needs))
+        if held is not None:
+            held.unpersist()
+        held = occurrences
         found.append(level)
+    if held is not None:
+        held.unpersist()
     result = found[0]
     for more in found[1:]:
         result = result.unionByName(more)

@@ -201,3 +201,42 @@ m AS (SELECT entity_id, ws, [[x] FOR x IN p] AS pattern FROM l6 SEMI JOIN f6 USI
 SELECT m.pattern, ((epoch_us(s.first_time) % {DAY_US}) // 3600000000)::INTEGER AS hour, count(*) AS days
 FROM m JOIN starts s USING (entity_id, ws) GROUP BY ALL
 """
+
+
+def _entity_levels(n: int) -> str:
+    parts = [
+        """
+needs AS MATERIALIZED (
+  SELECT entity_id, count(DISTINCT ws) AS sequences, ceil(count(DISTINCT ws) * 0.5::DOUBLE) AS need
+  FROM steps GROUP BY entity_id
+),
+h1 AS MATERIALIZED (SELECT entity_id, ws, [step] AS p, min(pos) AS e FROM steps GROUP BY ALL),
+g1 AS MATERIALIZED (
+  SELECT h.entity_id, h.p, count(*) AS frequency FROM h1 h JOIN needs USING (entity_id)
+  GROUP BY h.entity_id, h.p, needs.need HAVING count(*) >= needs.need
+)"""
+    ]
+    for k in range(2, n + 1):
+        parts.append(
+            f"""
+h{k} AS MATERIALIZED (
+  SELECT l.entity_id, l.ws, list_append(l.p, s.step) AS p, min(s.pos) AS e
+  FROM h{k - 1} l SEMI JOIN g{k - 1} g ON l.entity_id = g.entity_id AND l.p = g.p
+  JOIN steps s ON s.entity_id = l.entity_id AND s.ws = l.ws AND s.pos > l.e
+  GROUP BY ALL
+),
+g{k} AS MATERIALIZED (
+  SELECT h.entity_id, h.p, count(*) AS frequency FROM h{k} h JOIN needs USING (entity_id)
+  GROUP BY h.entity_id, h.p, needs.need HAVING count(*) >= needs.need
+)"""
+        )
+    return ",".join(parts)
+
+
+# Per-entity habits: patterns of 1 to 3 fused steps (repeats allowed) on at
+# least half of the entity's day sequences.
+ENTITY_HABITS_SQL = f"""
+WITH {_CONTEXTS}, {_routine_items(_ROOM_ACT)}, {_routine_steps()}, {_entity_levels(3)}
+SELECT g.entity_id, [[x] FOR x IN g.p] AS pattern, g.frequency, n.sequences
+FROM (SELECT * FROM g1 UNION ALL SELECT * FROM g2 UNION ALL SELECT * FROM g3) g JOIN needs n USING (entity_id)
+"""
