@@ -158,18 +158,17 @@ def write_documents(contexts: DataFrame, path: str) -> None:
 
 
 def write_pattern_run(snapshot: DataFrame, path: str, run: str) -> None:
-    """Store one run's (pattern, frequency, discovered_in) rows under partition ``run``.
+    """Store one run's (pattern, frequency, discovered_in) rows in the run's own folder
+    ``<path>/run=<run>``.
 
-    Only that run's partition is replaced (dynamic overwrite), so rerunning
-    a cut-off leaves one row per pattern for it and other runs untouched.
+    Rerunning a run replaces only its folder, so it leaves one row per
+    pattern for that run and other runs untouched; runs written at the same
+    time never share a commit folder.
     """
     (
         snapshot.select(*schemas.PATTERN_HISTORY.fieldNames())
-        .withColumn("run", F.lit(run))
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run")
-        .parquet(path)
+        .parquet(f"{path.rstrip('/')}/run={run}")
     )
 
 
