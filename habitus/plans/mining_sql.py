@@ -240,3 +240,70 @@ WITH {_CONTEXTS}, {_routine_items(_ROOM_ACT)}, {_routine_steps()}, {_entity_leve
 SELECT g.entity_id, [[x] FOR x IN g.p] AS pattern, g.frequency, n.sequences
 FROM (SELECT * FROM g1 UNION ALL SELECT * FROM g2 UNION ALL SELECT * FROM g3) g JOIN needs n USING (entity_id)
 """
+
+
+# Unfused routines: steps keep their items apart, so a pattern step (one
+# item) matches any step holding it; six different single items, support 0.05.
+UNFUSED_ROUTINES_SQL = f"""
+WITH {_CONTEXTS}, {_routine_items(_ROOM_ACT)},
+numbered AS MATERIALIZED (
+  SELECT entity_id, {_WINDOW} AS ws,
+         row_number() OVER (PARTITION BY entity_id, {_WINDOW} ORDER BY time, context_id, items) AS pos, items
+  FROM itemsets
+),
+steps AS MATERIALIZED (SELECT entity_id, ws, pos, unnest(list_distinct(items)) AS step FROM numbered),
+threshold AS MATERIALIZED (SELECT ceil(count(DISTINCT (entity_id, ws)) * 0.05::DOUBLE) AS t FROM numbered),
+{_levels(6)}
+SELECT [[x] FOR x IN p] AS pattern, count(*) AS frequency
+FROM l6 SEMI JOIN f6 USING (p) GROUP BY p
+"""
+
+
+def _itemset_levels(max_items: int) -> str:
+    parts = [
+        """
+l1 AS MATERIALIZED (SELECT entity_id, ws, [s] AS p, len(s) AS n, min(pos) AS e FROM sub GROUP BY ALL),
+f1 AS MATERIALIZED (SELECT p FROM l1 GROUP BY p HAVING count(*) >= (SELECT t FROM threshold))"""
+    ]
+    for k in range(2, max_items + 1):
+        parts.append(
+            f"""
+l{k} AS MATERIALIZED (
+  SELECT l.entity_id, l.ws, list_append(l.p, s.s) AS p, l.n + len(s.s) AS n, min(s.pos) AS e
+  FROM l{k - 1} l SEMI JOIN f{k - 1} f ON l.p = f.p
+  JOIN sub s ON s.entity_id = l.entity_id AND s.ws = l.ws AND s.pos > l.e
+  WHERE l.n + len(s.s) <= {max_items}
+  GROUP BY ALL
+),
+f{k} AS MATERIALIZED (SELECT p FROM l{k} GROUP BY p HAVING count(*) >= (SELECT t FROM threshold))"""
+        )
+    return ",".join(parts)
+
+
+# Itemset patterns of at most 3 items over the unfused daily sequences of all
+# attribute items: a pattern itemset is contained in a step holding all of
+# its items, so each step contributes its item subsets of 1 to 3 items.
+MINED_PATTERNS_SQL = f"""
+WITH {_CONTEXTS}, {_ALL_ITEMS},
+numbered AS MATERIALIZED (
+  SELECT entity_id, {_WINDOW} AS ws,
+         row_number() OVER (PARTITION BY entity_id, {_WINDOW} ORDER BY time, context_id, items) AS pos, items
+  FROM itemsets
+),
+threshold AS MATERIALIZED (SELECT ceil(count(DISTINCT (entity_id, ws)) * 0.05::DOUBLE) AS t FROM numbered),
+u AS MATERIALIZED (SELECT DISTINCT entity_id, ws, pos, unnest(items) AS x FROM numbered),
+sub AS MATERIALIZED (
+  SELECT entity_id, ws, pos, [x] AS s FROM u
+  UNION ALL
+  SELECT a.entity_id, a.ws, a.pos, [a.x, b.x] FROM u a JOIN u b USING (entity_id, ws, pos) WHERE a.x < b.x
+  UNION ALL
+  SELECT a.entity_id, a.ws, a.pos, [a.x, b.x, c.x]
+  FROM u a JOIN u b USING (entity_id, ws, pos) JOIN u c USING (entity_id, ws, pos) WHERE a.x < b.x AND b.x < c.x
+),
+{_itemset_levels(3)}
+SELECT p AS pattern, count(*) AS frequency FROM (
+  SELECT entity_id, ws, p FROM l1 SEMI JOIN f1 USING (p)
+  UNION ALL SELECT entity_id, ws, p FROM l2 SEMI JOIN f2 USING (p)
+  UNION ALL SELECT entity_id, ws, p FROM l3 SEMI JOIN f3 USING (p)
+) GROUP BY p
+"""
