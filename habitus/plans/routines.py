@@ -41,9 +41,8 @@ def routine_itemsets(
     """
     if needle is None:
         return context_itemsets(contexts, attributes)
-    kept = exclude_contexts(contexts, needle, attributes)
-    if kept is not None:
-        return context_itemsets(kept, attributes)
+    if exclude_contexts(contexts, needle, attributes) is not None:
+        return context_itemsets(contexts, attributes, exclude=needle)
     return exclude_itemsets(context_itemsets(contexts, attributes), needle)
 
 
