@@ -77,7 +77,7 @@ itemsets AS MATERIALIZED (
 _ROOM_ACT = [("location", "room"), ("situation", "act")]
 
 
-def _routine_steps(time_filter: str = "TRUE") -> str:
+def _routine_steps(time_filter: str = "TRUE", support: float = 0.03) -> str:
     return f"""
 steps AS MATERIALIZED (
   SELECT entity_id, {_WINDOW} AS ws,
@@ -86,7 +86,7 @@ steps AS MATERIALIZED (
   FROM itemsets WHERE {time_filter}
 ),
 threshold AS MATERIALIZED (
-  SELECT ceil(count(DISTINCT (entity_id, ws)) * 0.03::DOUBLE) AS t FROM steps
+  SELECT ceil(count(DISTINCT (entity_id, ws)) * {support}::DOUBLE) AS t FROM steps
 )"""
 
 
@@ -307,3 +307,20 @@ SELECT p AS pattern, count(*) AS frequency FROM (
   UNION ALL SELECT entity_id, ws, p FROM l3 SEMI JOIN f3 USING (p)
 ) GROUP BY p
 """
+
+
+# The lowest support in 0.01, 0.02, ..., 0.50 at which the daily routine
+# mining returns at most 500 routines. Mining once at 0.01 gives the exact
+# frequency of every routine any higher grid support can keep.
+TUNED_SUPPORT_SQL = f"""
+WITH {_CONTEXTS}, {_routine_items(_ROOM_ACT)}, {_routine_steps(support=0.01)}, {_levels(6)},
+found AS (SELECT p, count(*) AS frequency FROM l6 SEMI JOIN f6 USING (p) GROUP BY p),
+n AS (SELECT count(DISTINCT (entity_id, ws)) AS n FROM steps),
+grid AS (SELECT round(i * 0.01, 2)::DOUBLE AS min_support FROM range(1, 51) r(i)),
+counts AS (
+  SELECT g.min_support, count(f.p) AS patterns
+  FROM grid g CROSS JOIN n LEFT JOIN found f ON f.frequency >= ceil(n.n * g.min_support)
+  GROUP BY g.min_support
+)
+SELECT min_support, patterns FROM counts WHERE patterns <= 500 ORDER BY min_support LIMIT 1
+"""
