@@ -152,7 +152,7 @@ def _linkable(placed: DataFrame, texts: DataFrame) -> DataFrame:
 def _links(placed: DataFrame, texts: DataFrame) -> DataFrame:
     """The component of every linked node, from nodes in buckets and their texts."""
     nodes = _linkable(placed, texts)
-    members = placed.join(nodes.select("node", "n", "common", "meetings", "marks"), "node")
+    members = placed.join(nodes.select("node", "n", "common", "meetings", "marks", "bands"), "node")
     hubs = members.groupBy("bucket").agg(F.max(F.struct("meetings", "node"))["node"].alias("hub"), F.count("*").alias("size"))
     members = written(members.join(hubs.where("size > 1").drop("size"), "bucket").where("node <> hub"), "bucket-members")
 
@@ -161,11 +161,12 @@ def _links(placed: DataFrame, texts: DataFrame) -> DataFrame:
 
     distance = (1 - F.col("shared") / F.col("union")).alias("distance")
     apart = (
-        members.join(to_hub.select(F.col("a").alias("node"), F.col("b").alias("hub"), distance), ["node", "hub"])
+        members.join(to_hub.select(F.col("a").alias("node"), F.col("b").alias("hub"), "shared", distance), ["node", "hub"])
         .join(components, "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
-    apart = written(apart.select("bucket", "node", "n", "common", "marks", "distance", "component"), "apart")
+    rest = (F.col("common") - F.col("shared")).alias("rest")
+    apart = written(apart.select("bucket", "node", "n", "shared", rest, "marks", "bands", "distance", "component"), "apart")
     first, second = apart.alias("x"), apart.alias("y")
     possible = (
         (F.col("x.bucket") == F.col("y.bucket"))
@@ -173,11 +174,16 @@ def _links(placed: DataFrame, texts: DataFrame) -> DataFrame:
         & (F.col("x.component") != F.col("y.component"))
         # Jaccard distance obeys the triangle inequality.
         & (100 * F.abs(F.col("x.distance") - F.col("y.distance")) <= 100.001 - SIMILARITY)
-        # Both sets must hold the shingles of a large enough intersection.
-        & ((100 + SIMILARITY) * F.least("x.common", "y.common") >= SIMILARITY * (F.col("x.n") + F.col("y.n")))
+        # What two sets have in common lies in the hub, or in the rest that other nodes have too.
+        & (
+            (100 + SIMILARITY) * (F.least("x.shared", "y.shared") + F.least("x.rest", "y.rest"))
+            >= SIMILARITY * (F.col("x.n") + F.col("y.n"))
+        )
         & (F.size(F.filter(F.zip_with("x.marks", "y.marks", lambda p, q: p == q), lambda same: same)) >= AGREEING)
+        # A pair counts in the first bucket that it shares; if one of them is the hub there, they have been compared.
+        & (F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.bucket"))
     )
-    pairs = first.join(second, possible).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+    pairs = first.join(second, possible).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
     late = _compared(pairs, nodes).where("linked").select("a", "b")
     if late.isEmpty():
         return components
@@ -218,7 +224,7 @@ def with_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         "shingle-sets",
     )
     placed = sets.select("node", F.explode("bands").alias("bucket"))
-    set_texts = sets.select("node", "n", "marks").join(texts.select(F.col("row").alias("node"), "text"), "node")
+    set_texts = sets.select("node", "n", "marks", "bands").join(texts.select(F.col("row").alias("node"), "text"), "node")
     grouped = sets.select("set_hash", "node", "keeper").join(_links(placed, set_texts), "node", "left")
     grouped = written(grouped.withColumn("component", F.coalesce("component", "node")).drop("node"), "grouped")
     keepers = grouped.groupBy("component").agg(F.min("keeper").alias("keeper"))
