@@ -29,17 +29,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from habitus.llm.storage import table, written
+from habitus.llm.words import lists
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: The words of the vocabulary: contractions, letters, numbers and other signs with a space before, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 1_000_000
 #: Packs that the words of a block are dealt to.
-SLICES = 256
+SLICES = 128
 
 # The tokenizer means Unicode's white space by \s; Python counts U+001C to U+001F as well.
 _WORDS = regex.compile(SPLIT.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\S", r"\P{White_Space}").replace(r"\s", r"\p{White_Space}"))
 _SPACE_BY_SPACE = re.compile(r"\s | \s| \Z")
+#: Texts, and token ids, that go to Spark at a time.
+BATCH_TEXTS, BATCH_IDS = 500, 1_000_000
 _PACK = "block: bigint, slice: int, id: bigint, payload: binary"
 
 
@@ -155,6 +158,9 @@ def _cut(docs: DataFrame, words: bool) -> DataFrame:
                     else:
                         rows.append((number, -1, None, _order(block)))
                     number, block = number + 1, _Block()
+                if len(rows) >= BATCH_TEXTS:
+                    yield _batch(rows)
+                    rows = []
             yield _batch(rows)
         if words:
             yield _batch([(number, i, None, _pack_words(found)) for i, found in block.slices()])
@@ -173,11 +179,13 @@ def _encode_words(packs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The token ids of all words, in packs as the words came. Equal words meet in one task."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, known = vocabulary.encoding(), {}
+        encoding, known, current = vocabulary.encoding(), {}, None
         single = vocabulary.ranks
         for batch in batches:
             rows = []
             for block, part, payload in zip(*(batch.column(k).to_pylist() for k in ("block", "slice", "payload"))):
+                if part != current:
+                    current, known = part, {}
                 found = []
                 for word in _unpack_words(payload):
                     ids = known.get(word)
@@ -190,7 +198,7 @@ def _encode_words(packs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 rows.append((block, part, None, _pack(np.array([len(ids) for ids in found], np.uint32), flat)))
             yield _batch(rows)
 
-    return packs.repartition("slice").mapInArrow(encode, _PACK)
+    return packs.repartition("slice").sortWithinPartitions("slice").mapInArrow(encode, _PACK)
 
 
 def _joined_ids(order: np.ndarray, packs: dict[int, list[np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -222,8 +230,12 @@ def encoded(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, order, packs, words = None, None, {}, None
+
+        def joined(found: list, ids: list[np.ndarray]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), lists(ids, pa.int32())], ["id", "ids"])
+
         for batch in batches:
-            found, sizes, ids = [], [0], []
+            found, ids, n = [], [], 0
             for block, part, row_id, payload in zip(*(batch.column(k).to_pylist() for k in range(4))):
                 if block != current:
                     current, packs, words = block, {}, None
@@ -237,12 +249,13 @@ def encoded(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                         words, packs = _joined_ids(order, packs), {}
                     starts, lengths, flat = words
                     at = arrays[0].astype(np.int64)
-                    ids.append(flat[_ranges(starts[at], lengths[at])])
-                    sizes.append(len(ids[-1]))
                     found.append(row_id)
-            values = pa.array(np.concatenate(ids).astype(np.int32) if ids else np.empty(0, np.int32))
-            lists = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes).astype(np.int32)), values)
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), lists], ["id", "ids"])
+                    ids.append(flat[_ranges(starts[at], lengths[at])].astype(np.int32))
+                    n += len(ids[-1])
+                    if n >= BATCH_IDS:
+                        yield joined(found, ids)
+                        found, ids, n = [], [], 0
+            yield joined(found, ids)
 
     together = _cut(docs, words=False).union(ids_of_words)
     return together.repartition("block").sortWithinPartitions("block", "slice").mapInArrow(assemble, "id: bigint, ids: array<int>")
@@ -257,8 +270,8 @@ def decoded(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     starts = np.cumsum(lengths) - lengths
 
     @F.arrow_udf("binary")
-    def decode(lists: pa.Array) -> pa.Array:
-        return pa.array([flat[_ranges(starts[ids], lengths[ids])].tobytes() for ids in (x.values.to_numpy() for x in lists)], pa.binary())
+    def decode(tokens: pa.Array) -> pa.Array:
+        return pa.array([flat[_ranges(starts[ids], lengths[ids])].tobytes() for ids in (x.values.to_numpy() for x in tokens)], pa.binary())
 
     return tokens.withColumn("bytes", decode("ids"))
 
