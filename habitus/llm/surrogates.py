@@ -127,7 +127,8 @@ def without_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     text = F.when(F.col("surrogates").isNull(), F.col(text_col)).otherwise(
         F.array_join(F.zip_with(between, "surrogates", lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
     )
-    joined = docs.withColumn("row", row).join(replaced, "row", "left")
+    # The same join at every size, so that a trial on few documents shows what many will need.
+    joined = docs.withColumn("row", row).join(replaced.hint("merge"), "row", "left")
     columns = [text.alias(c) if c == text_col else F.col(c) for c in docs.columns]
     return joined.select(F.struct(*columns).alias("doc"), F.greatest(F.size("surrogates"), F.lit(0)).alias("n_replaced"))
 
