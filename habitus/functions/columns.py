@@ -30,7 +30,9 @@ def window_start(ts: Column | str, interval_ms: int | Column) -> Column:
     Windows are [k*w, (k+1)*w) counted from 1970-01-01T00:00:00Z, computed
     with exact integer arithmetic on microseconds.
     """
-    width = (interval_ms if isinstance(interval_ms, Column) else F.lit(interval_ms)).cast("long") * 1000
+    width = (interval_ms if isinstance(interval_ms, Column) else F.lit(interval_ms)).cast("long")
+    # Wider windows than microseconds can count hold everything as well.
+    width = F.least(width, F.lit((2**63 - 1) // 1000)) * 1000
     micros = F.unix_micros(as_column(ts))
     return F.timestamp_micros(micros - F.pmod(micros, width))
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+
 from pyspark import StorageLevel
 from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, Window
@@ -19,6 +22,11 @@ def _clean_sequences(sequences: DataFrame) -> DataFrame:
     return sequences.where(F.col("sequence").isNotNull()).select(steps.alias("sequence"))
 
 
+def least_count(n: int, min_support: float) -> int:
+    """``ceil(n * min_support)`` for the support as written: 7 for 0.07 of 100."""
+    return math.ceil(n * Fraction(repr(float(min_support))))
+
+
 def mine_patterns(
     sequences: DataFrame,
     min_support: float,
@@ -42,9 +50,11 @@ def mine_patterns(
         raise ValueError("max_length must be at least 1")
     clean = _clean_sequences(sequences).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        n = clean.count()
         miner = PrefixSpan(
-            minSupport=float(min_support),
-            maxPatternLength=int(max_length),
+            # Half a sequence below the exact threshold: rounding cannot reach the next count.
+            minSupport=max(0.0, (least_count(n, min_support) - 0.5) / n) if n else float(min_support),
+            maxPatternLength=min(int(max_length), 2**31 - 1),
             maxLocalProjDBSize=int(max_local_proj_db_size),
             sequenceCol="sequence",
         )

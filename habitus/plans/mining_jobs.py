@@ -9,7 +9,6 @@ folder, in a fresh folder per run.
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +30,7 @@ from habitus.operators.patterns import (
     entity_pattern_days,
     filter_patterns,
     item_support,
+    least_count,
     match_patterns,
     mine_patterns,
     top_patterns,
@@ -291,7 +291,7 @@ def tune_min_support(
             above = grid[index:]
             row = routines.agg(
                 *[
-                    F.count(F.when(F.col("frequency") >= math.ceil(n * s), 1)).alias(f"c{i}")
+                    F.count(F.when(F.col("frequency") >= least_count(n, s), 1)).alias(f"c{i}")
                     for i, s in enumerate(above)
                 ]
             ).first()

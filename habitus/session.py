@@ -15,13 +15,19 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
-def builder(master: str = "local[*]", shuffle_partitions: int = 8) -> SparkSession.Builder:
-    """A session builder with the settings the jobs assume (UTC, AQE on, no UI)."""
+def builder(master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession.Builder:
+    """A session builder with the settings the jobs assume (UTC, AQE on, no UI).
+
+    Master and number of shuffle partitions are left to the cluster unless given.
+    """
+    settings = SparkSession.builder
+    if master:
+        settings = settings.master(master)
+    if shuffle_partitions:
+        settings = settings.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
-        SparkSession.builder.master(master)
-        .appName("habitus")
+        settings.appName("habitus")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

@@ -65,10 +65,15 @@ def _read_table(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def by_day(contexts: DataFrame) -> DataFrame:
+    """Rows of a day brought together, so that files follow the data and not tasks times days; large days are split."""
+    return contexts.hint("rebalance", "day")
+
+
 def append_history(contexts: DataFrame, store: HistoryStore, import_id: str) -> None:
     """Append contexts under ``import_id``, partitioned by day and import. No deduplication."""
     (
-        with_partitions(contexts, import_id)
+        by_day(with_partitions(contexts, import_id))
         .write.mode("append")
         .partitionBy(*schemas.HISTORY_PARTITIONS)
         .parquet(store.contexts)
@@ -78,7 +83,7 @@ def append_history(contexts: DataFrame, store: HistoryStore, import_id: str) ->
 def replace_history(contexts: DataFrame, store: HistoryStore, import_id: str) -> None:
     """Replace everything stored with ``contexts``; an empty input clears the store."""
     (
-        with_partitions(contexts, import_id)
+        by_day(with_partitions(contexts, import_id))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(*schemas.HISTORY_PARTITIONS)
@@ -89,7 +94,7 @@ def replace_history(contexts: DataFrame, store: HistoryStore, import_id: str) ->
 def overwrite_batch(contexts: DataFrame, store: HistoryStore) -> None:
     """Write contexts that already carry their batch's ``import_id``, replacing only its partitions."""
     (
-        contexts.select(*schemas.HISTORY.fieldNames())
+        by_day(contexts.select(*schemas.HISTORY.fieldNames()))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*schemas.HISTORY_PARTITIONS)
