@@ -16,10 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from habitus.llm.storage import table
-from habitus.llm.words import lists
 
 UNKNOWN = "und"
 GRAMS = (1, 2, 3)
@@ -91,9 +90,7 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=-1, keepdims=True)
 
 
-@F.arrow_udf(
-    StructType([StructField("buckets", ArrayType(IntegerType())), StructField("shares", ArrayType(DoubleType()))])
-)
+@F.arrow_udf(StructType([StructField("buckets", BinaryType()), StructField("shares", BinaryType())]))
 def _subword_shares(texts: pa.Array) -> pa.Array:
     """The distinct subwords of each text and their shares: a bounded summary of any text."""
     buckets, shares = [], []
@@ -102,9 +99,9 @@ def _subword_shares(texts: pa.Array) -> pa.Array:
         for start in range(0, len(text), BLOCK):
             counts += np.bincount(subwords(text[start : start + BLOCK]), minlength=BUCKETS)
         present = np.flatnonzero(counts)
-        buckets.append(present.astype(np.int32))
-        shares.append(counts[present] / max(1, counts.sum()))
-    return pa.StructArray.from_arrays([lists(buckets, pa.int32()), lists(shares, pa.float64())], ["buckets", "shares"])
+        buckets.append(present.astype(np.uint16).tobytes())
+        shares.append((counts[present] / max(1, counts.sum())).astype(np.float32).tobytes())
+    return pa.StructArray.from_arrays([pa.array(buckets, pa.binary()), pa.array(shares, pa.binary())], ["buckets", "shares"])
 
 
 def labelled_sample(labelled: DataFrame, per_language: int) -> list:
@@ -132,7 +129,10 @@ def train_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LAN
         raise ValueError("no labelled text to learn from")
     languages = tuple(sorted({r["lang"] for r in rows}))
     number = {lang: i for i, lang in enumerate(languages)}
-    texts = [(np.array(r["subwords"]["buckets"]), np.array(r["subwords"]["shares"]), number[r["lang"]]) for r in rows]
+    texts = [
+        (np.frombuffer(r["subwords"]["buckets"], np.uint16), np.frombuffer(r["subwords"]["shares"], np.float32), number[r["lang"]])
+        for r in rows
+    ]
     rng = np.random.default_rng(1)
     texts = [texts[i] for i in rng.permutation(len(texts))]
     training, rest = texts[::2], texts[1::2] or texts
