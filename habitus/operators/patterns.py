@@ -148,17 +148,19 @@ def item_support(itemsets: DataFrame, interval_col: str = "window_start") -> Dat
 
 
 def approx_item_support(itemsets: DataFrame, interval_col: str = "window_start", rsd: float = 0.01) -> DataFrame:
-    """Item support estimated with HyperLogLog++ sketches.
+    """Item support estimated with HyperLogLog sketches.
 
     Each task merges sketches of the sequence keys per item before the
-    shuffle, so a hot item costs one small sketch per task. With ``rsd``
-    0.01 the estimate is within 2% for about 95% of items; small counts are
-    exact. ``share`` divides by the exact number of sequences.
+    shuffle. A sketch starts as a short list of keys, so rare items stay small,
+    and a hot item costs one full sketch per task. ``rsd`` is the relative
+    standard error of large counts; small counts are exact. ``share`` divides
+    by the exact number of sequences.
     """
+    registers = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
     key = F.xxhash64("entity_id", interval_col)
     pairs = itemsets.select(key.alias("seq"), F.explode(F.array_distinct("items")).alias("item"))
     n = itemsets.select("entity_id", interval_col).distinct().count()
-    counts = pairs.groupBy("item").agg(F.approx_count_distinct("seq", rsd).alias("sequences"))
+    counts = pairs.groupBy("item").agg(F.hll_sketch_estimate(F.hll_sketch_agg("seq", registers)).alias("sequences"))
     return counts.select(
         "item",
         F.col("sequences").cast("long").alias("sequences"),

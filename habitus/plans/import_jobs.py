@@ -105,11 +105,11 @@ def import_database(
     table: str,
     store: HistoryStore,
     import_id: str,
-    num_partitions: int = 8,
+    num_partitions: int | None = None,
     as_of: dt.datetime | str = DEFAULT_AS_OF,
     options: dict[str, str] | None = None,
 ) -> None:
-    """Import typed context records read over JDBC in ``num_partitions`` id ranges."""
+    """Import typed context records read over JDBC in ``num_partitions`` id ranges, by default one per core."""
     records = read_database(spark, url, table, num_partitions=num_partitions, options=options)
     import_records(records, store, import_id, as_of=as_of)
 

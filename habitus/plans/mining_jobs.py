@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from habitus.functions.columns import window_start
+from habitus.functions.columns import utc_day, window_start
 from habitus.operators.contexts import (
     ACTIVITY_ATTRIBUTES,
     DEFAULT_AS_OF,
@@ -35,7 +35,7 @@ from habitus.operators.patterns import (
     mine_patterns,
     top_patterns,
 )
-from habitus.operators.sequences import DAY_MS, build_sequences, fuse_itemsets
+from habitus.operators.sequences import DAY_MS, HOUR_MS, build_sequences, fuse_itemsets, session_sequences
 from habitus.plans.routines import (
     ROUTINE_STEPS,
     ROUTINE_SUPPORT,
@@ -165,6 +165,42 @@ def routine_matches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return match_patterns(sequences, routines)
 
 
+def routine_drift(sequences: DataFrame, matches: DataFrame) -> DataFrame:
+    """Per entity, routine and week (from Monday, UTC), the share of the entity's days that follow the routine.
+
+    Weeks without a match count too, if the entity has any day in them, so
+    that a habit's beginning and end show.
+    """
+    week = F.trunc(utc_day("window_start"), "week").alias("week_start")
+    weeks = sequences.groupBy("entity_id", week).agg(F.count("*").alias("sequences"))
+    followed = matches.groupBy("entity_id", "pattern", week).agg(F.count("*").alias("days"))
+    habits = followed.select("entity_id", "pattern").distinct()
+    days = F.coalesce("days", F.lit(0))
+    return (
+        habits.join(weeks, "entity_id")
+        .join(followed, ["entity_id", "pattern", "week_start"], "left")
+        .select("entity_id", "pattern", "week_start", "sequences", days.alias("days"), (days / F.col("sequences")).alias("share"))
+    )
+
+
+def entity_routine_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Habits that fade or appear: weekly share of each entity's days that follow each daily routine."""
+    sequences = materialize(routine_sequences(contexts_from_log(spark, tables_dir)))
+    matches = materialize(match_patterns(sequences, mine_routines(sequences)))
+    return routine_drift(sequences, matches)
+
+
+def session_routines_job(spark: SparkSession, tables_dir: str, gap_ms: int = HOUR_MS) -> DataFrame:
+    """Routines that recur across sessions, which end where an entity falls silent for more than ``gap_ms``.
+
+    The session sequences and the patterns found are both written.
+    """
+    folder = scratch_path(spark, "sessions")
+    sequences = fuse_itemsets(session_sequences(routine_itemsets(contexts_from_log(spark, tables_dir)), gap_ms))
+    sequences.write.parquet(f"{folder}/sequences")
+    return write_patterns(mine_routines(spark.read.parquet(f"{folder}/sequences")), f"{folder}/patterns")
+
+
 def routine_start_hours(itemsets: DataFrame, matches: DataFrame, interval_ms: int = DAY_MS) -> DataFrame:
     """Per routine and UTC hour of a day's first step, the number of entity-days following it.
 

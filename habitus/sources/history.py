@@ -5,6 +5,7 @@ Layout below one root folder::
     <root>/contexts/day=.../import_id=.../*.parquet
     <root>/quarantine/import_id=.../*.parquet
     <root>/imported_files/import_id=.../*.parquet
+    <root>/batches/<import id>/*.parquet
 
 Appends never deduplicate. A reset overwrites the whole table in static
 mode, so no partition of an earlier load survives. Batches of incremental
@@ -14,6 +15,7 @@ which makes a replayed batch store nothing twice.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +44,10 @@ class HistoryStore:
     def imported_files(self) -> str:
         return f"{self.root}/imported_files"
 
+    @property
+    def batches(self) -> str:
+        return f"{self.root}/batches"
+
 
 def with_partitions(contexts: DataFrame, import_id: str | None = None) -> DataFrame:
     """Add ``day`` (UTC date of ``time``) and, when given, a constant ``import_id``."""
@@ -192,6 +198,21 @@ IMPORTED_FILES = T.StructType(
 )
 
 
+def batch_as_of(spark: SparkSession, store: HistoryStore, import_id: str, as_of: dt.datetime | str) -> str:
+    """The ``as_of`` that a batch was first imported with; ``as_of`` itself for a new batch.
+
+    It is recorded before the batch stores anything, so a replay gives untimed
+    contexts the same time and replaces the same days.
+    """
+    path = f"{store.batches}/{import_id}"
+    known = _read_table(spark, path, "as_of string").first()
+    if known is not None:
+        return known["as_of"]
+    text = as_of if isinstance(as_of, str) else as_of.isoformat()
+    spark.createDataFrame([(text,)], "as_of string").coalesce(1).write.mode("overwrite").parquet(path)
+    return text
+
+
 def write_imported_files(files: DataFrame, store: HistoryStore, import_id: str) -> None:
     """Record the file names an import took, replacing only ``import_id``'s partition."""
     (
