@@ -44,6 +44,7 @@ _SPACE_BY_SPACE = re.compile(r"\s | \s| \Z")
 #: Texts, and token ids, that go to Spark at a time.
 BATCH_TEXTS, BATCH_IDS = 500, 1_000_000
 _PACK = "block: bigint, slice: int, id: bigint, payload: binary"
+_CUT = f"{_PACK}, words: binary"
 
 
 class Vocabulary(NamedTuple):
@@ -129,20 +130,24 @@ class _Block:
         yield from ((i, words) for i, words in enumerate(dealt) if words)
 
 
-def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.binary()]
-    columns = zip(*rows) if rows else [[]] * 4
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["block", "slice", "id", "payload"])
+def _batch(rows: list[tuple], *more: str) -> pa.RecordBatch:
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.binary(), *[pa.binary()] * len(more)]
+    columns = zip(*rows) if rows else [[]] * len(kinds)
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["block", "slice", "id", "payload", *more])
 
 
-def _cut(docs: DataFrame, words: bool) -> DataFrame:
-    """Packs of the blocks of ``docs`` (id, text): their distinct ``words``, or else one pack of positions per text.
+def _cut(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Packs of the blocks of ``docs`` (id, text): their distinct words, and one pack of positions per text.
 
     A block ends after ``BLOCK_WORDS`` words or with its partition. Positions
     also say in which slice and place the words of the block are, so they need
-    no further numbering.
+    no further numbering. Both are cut in one job and kept, since a second job
+    may find other partitions, and so other blocks.
     """
 
+    def ended(number: int, block: _Block) -> list[tuple]:
+        return [(number, -1, None, _order(block), None), *((number, i, None, None, _pack_words(found)) for i, found in block.slices())]
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         block = _Block()
@@ -150,24 +155,19 @@ def _cut(docs: DataFrame, words: bool) -> DataFrame:
             rows = []
             for row_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 positions = block.positions(text.as_py() or "")
-                if not words:
-                    rows.append((number, SLICES, row_id, _pack(positions)))
+                rows.append((number, SLICES, row_id, _pack(positions), None))
                 if block.n_words >= BLOCK_WORDS:
-                    if words:
-                        rows += [(number, i, None, _pack_words(found)) for i, found in block.slices()]
-                    else:
-                        rows.append((number, -1, None, _order(block)))
+                    rows += ended(number, block)
                     number, block = number + 1, _Block()
                 if len(rows) >= BATCH_TEXTS:
-                    yield _batch(rows)
+                    yield _batch(rows, "words")
                     rows = []
-            yield _batch(rows)
-        if words:
-            yield _batch([(number, i, None, _pack_words(found)) for i, found in block.slices()])
-        else:
-            yield _batch([(number, -1, None, _order(block))])
+            yield _batch(rows, "words")
+        yield _batch(ended(number, block), "words")
 
-    return docs.select("id", "text").mapInArrow(cut, _PACK)
+    packs = written(docs.select("id", "text").mapInArrow(cut, _CUT), "blocks")
+    words = packs.where("words IS NOT NULL").select("block", "slice", "id", F.col("words").alias("payload"))
+    return words, packs.where("payload IS NOT NULL").drop("words")
 
 
 def _order(block: _Block) -> bytes:
@@ -221,12 +221,13 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def encoded(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Token ids of ``docs`` (id, text), read from files: (id, ids), one row per row.
+    """Token ids of ``docs`` (id, text): (id, ids), one row per row.
 
     The whole text is encoded, without special tokens. A null or empty text
     has no ids; repeated rows and ids are kept as they are.
     """
-    ids_of_words = written(_encode_words(_cut(docs, words=True), vocabulary), "word-ids")
+    words_of_blocks, positions = _cut(docs)
+    ids_of_words = written(_encode_words(words_of_blocks, vocabulary), "word-ids")
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, order, packs, words = None, None, {}, None
@@ -257,7 +258,7 @@ def encoded(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                         found, ids, n = [], [], 0
             yield joined(found, ids)
 
-    together = _cut(docs, words=False).union(ids_of_words)
+    together = positions.union(ids_of_words)
     return together.repartition("block").sortWithinPartitions("block", "slice").mapInArrow(assemble, "id: bigint, ids: array<int>")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from habitus.llm.storage import table, written
+from habitus.llm.storage import table, with_row_numbers, written
 from habitus.llm.words import lists, run_hashes, utf8, word_hashes
 
 #: Windows of 12 words of which 8 count.
@@ -121,12 +121,12 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = M
 
 
 def with_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` (read from files, with a ``text``) as ``doc``, and their ``items``: item_id and n_words.
+    """``docs`` (with a ``text``) as ``doc``, and their ``items``: item_id and n_words.
 
     ``items`` is null for a document that overlaps no benchmark item. Every
     row is judged by itself, so repeated rows and null ids need no care.
     """
-    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row"))
+    rows = with_row_numbers(docs)
     found = benchmark_overlaps(rows.select("row", F.col("doc.text").alias("text")), benchmark, min_words)
     items = F.sort_array(F.collect_list(F.struct("item_id", "n_words"))).alias("items")
     return rows.join(written(found, "overlaps").groupBy("row").agg(items), "row", "left").select("doc", "items")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from habitus.llm.storage import table, written
+from habitus.llm.storage import table, with_row_numbers, written
 
 BUCKET_CAPACITY = 1000
 MAX_DEPTH = 16
@@ -75,24 +75,25 @@ def build_index(texts: DataFrame, capacity: int = BUCKET_CAPACITY, max_depth: in
 
 
 def with_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` (read from files) with the group of each document as one struct column ``copies``.
+    """``docs`` as ``doc``, with the group of each document as one struct column ``copies``.
 
     Of equal texts the row with the most characters stays, then the smallest
     id, then the first row: repeated rows leave one. A null id loses to any
     other. ``copies`` holds keep_id, group_size, kept and text_sha256 (of the
     normalised text). An empty table gives an empty result.
     """
-    body = normalised(text_col)
-    row = F.monotonically_increasing_id()
+    rows = with_row_numbers(docs)
+    text, row_id = F.col("doc")[text_col], F.col("doc")[id_col]
+    body = normalised(text)
     rank = F.struct(
-        (-F.length(F.coalesce(text_col, F.lit("")))).alias("shortness"),
-        F.col(id_col).isNull().alias("no_id"),
-        F.col(id_col).alias("id"),
-        row.alias("row"),
+        (-F.length(F.coalesce(text, F.lit("")))).alias("shortness"),
+        row_id.isNull().alias("no_id"),
+        row_id.alias("id"),
+        "row",
     )
-    texts = docs.select(body.alias("body"), rank.alias("rank")).withColumn("key", F.xxhash64("body"))
+    texts = rows.select(body.alias("body"), rank.alias("rank")).withColumn("key", F.xxhash64("body"))
     index = build_index(texts).select(F.struct("key", "sha256").alias("text_key"), "head", "group_size")
-    keyed = docs.select(F.struct(*docs.columns).alias("doc"), row.alias("row"), body.alias("body")).select(
+    keyed = rows.select("doc", "row", body.alias("body")).select(
         "doc", "row", F.struct(F.xxhash64("body").alias("key"), F.sha2("body", 256).alias("sha256")).alias("text_key")
     )
     copies = F.struct(

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, ByteType, IntegerType, LongType, StructField, StructType
 
 from habitus.llm.components import connected_components
-from habitus.llm.storage import table, written
+from habitus.llm.storage import table, with_row_numbers, written
 from habitus.llm.words import lists, mixed, run_hashes, utf8, word_hashes
 
 SHINGLE = 5
@@ -200,15 +200,15 @@ def _links(placed: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def with_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` (read from files) as ``doc``, with the group of near copies that each belongs to.
+    """``docs`` as ``doc``, with the group of near copies that each belongs to.
 
     Further columns: n_shingles, component_id (the smallest id reachable over
     links, a null id only where there is no other) and ``kept``, true for one
     row of each group. Null and empty texts and texts without words are linked
     with nothing and stay; repeated rows are copies of each other.
     """
-    row = F.monotonically_increasing_id().alias("row")
-    texts = docs.select(row, F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = with_row_numbers(docs)
+    texts = rows.select("row", F.col("doc")[id_col].alias("id"), F.col("doc")[text_col].alias("text"))
     sketches = written(texts.select("row", "id", _sketch("text").alias("sketch")).select("row", "id", "sketch.*"), "sketches")
     keeper = F.struct(F.col("id").isNull().alias("no_id"), "id", "row")
     sets = written(
@@ -236,7 +236,7 @@ def with_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.when(F.col("keeper").isNull(), F.col("id")).otherwise(F.col("keeper.id")).alias("component_id"),
         F.coalesce(F.col("keeper.row") == F.col("row"), F.lit(True)).alias("kept"),
     )
-    return docs.select(row, F.struct(*docs.columns).alias("doc")).join(judged, "row").drop("row")
+    return rows.join(judged, "row").drop("row")
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

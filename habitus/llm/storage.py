@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from habitus.session import CHECKPOINT_DIR_KEY, scratch_path
 
@@ -32,6 +33,16 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_numbers(docs: DataFrame) -> DataFrame:
+    """``docs`` as ``doc`` with a different number ``row`` for each, kept in the shared folder.
+
+    Jobs that match rows by number must all read this table: Spark may cut the
+    same input into other partitions when executors come or go, and numbers
+    made again would then belong to other rows.
+    """
+    return written(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-rows")
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

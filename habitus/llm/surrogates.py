@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from habitus.llm.storage import table, written
+from habitus.llm.storage import table, with_row_numbers, written
 
 TITLES = "Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Señor|Señora|Господин|Госпожа"
 #: What counts as personal data. Earlier kinds win where two fit.
@@ -111,25 +111,26 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
 
 
 def without_personal_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
-    """``docs`` (read from files) with surrogates in the text, as ``doc``, and ``n_replaced``.
+    """``docs`` with surrogates in the text, as ``doc``, and ``n_replaced``.
 
     All other columns stay. A null text stays null; a text without personal
     data stays as it is. Repeated rows are treated alike.
     """
-    row = F.monotonically_increasing_id().alias("row")
-    found = docs.select(row, F.regexp_extract_all(text_col, F.lit(ANY_KIND), F.lit(0)).alias("entities"))
+    rows = with_row_numbers(docs)
+    old = F.col("doc")[text_col]
+    found = rows.select("row", F.regexp_extract_all(old, F.lit(ANY_KIND), F.lit(0)).alias("entities"))
     found = written(found.where(F.size("entities") > 0), "found-entities")
     places = found.select("row", F.posexplode("entities").alias("place", "entity"))
     surrogates = assign_surrogates(places.select("entity"), key)
     in_order = F.sort_array(F.collect_list(F.struct("place", "surrogate")))["surrogate"].alias("surrogates")
     replaced = written(places.join(surrogates, "entity").groupBy("row").agg(in_order), "replacements")
-    between = F.split(text_col, ANY_KIND)
-    text = F.when(F.col("surrogates").isNull(), F.col(text_col)).otherwise(
+    between = F.split(old, ANY_KIND)
+    text = F.when(F.col("surrogates").isNull(), old).otherwise(
         F.array_join(F.zip_with(between, "surrogates", lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
     )
     # The same join at every size, so that a trial on few documents shows what many will need.
-    joined = docs.withColumn("row", row).join(replaced.hint("merge"), "row", "left")
-    columns = [text.alias(c) if c == text_col else F.col(c) for c in docs.columns]
+    joined = rows.join(replaced.hint("merge"), "row", "left")
+    columns = [text.alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns]
     return joined.select(F.struct(*columns).alias("doc"), F.greatest(F.size("surrogates"), F.lit(0)).alias("n_replaced"))
 
 

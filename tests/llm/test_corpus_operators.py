@@ -196,6 +196,38 @@ def test_token_ids_equal_the_tokenizer_and_decode_back(spark, tmp_path, vocabula
     assert found == sorted((str(i), whole.encode_ordinary(t or ""), (t or "").encode()) for i, t in texts)
 
 
+@pytest.fixture()
+def other_partitions(spark):
+    """Call it to have Spark cut the same files into fewer partitions from then on, as after the loss of an executor."""
+    settings = {"spark.sql.files.openCostInBytes": "0", "spark.sql.files.minPartitionNum": "1"}
+    yield lambda: [spark.conf.set(k, v) for k, v in settings.items()]
+    for k in settings:
+        spark.conf.unset(k)
+
+
+@pytest.mark.parametrize("operator", ["exact", "near", "overlaps", "surrogates", "tokens"])
+def test_rows_stay_together_when_partitions_change(spark, tmp_path, vocabulary, other_partitions, operator):
+    # Made-up addresses.
+    texts = [(i, f"{' '.join(prose(i, 30))} a{i}@x.example.org") for i in range(40)]
+    docs = table(spark, texts, tmp_path)
+    assert docs.rdd.getNumPartitions() == 3
+    if operator == "exact":
+        found = exact_dedup.drop_copies(docs).select("doc_id", "text")
+    elif operator == "near":
+        found = near_dedup.with_near_copies(docs).where("kept").select("component_id", "doc.text")
+    elif operator == "overlaps":
+        items = spark.createDataFrame(texts, "item_id long, text string")
+        found = decontamination.with_overlaps(docs, items).selectExpr("items[0].item_id", "doc.text")
+    elif operator == "surrogates":
+        found = surrogates.without_personal_data(docs, "key").selectExpr("doc.doc_id", "substring_index(doc.text, ' ', 30)", "n_replaced")
+        texts = [(i, t.rsplit(" ", 1)[0], 1) for i, t in texts]
+    else:
+        found = bpe.decoded(bpe.encoded(docs.selectExpr("doc_id AS id", "text"), vocabulary), vocabulary).selectExpr("id", "string(bytes)")
+    other_partitions()
+    assert docs.select("*").rdd.getNumPartitions() == 1
+    assert sorted(map(tuple, found.collect())) == texts
+
+
 def test_empty_tables(spark, tmp_path, vocabulary):
     docs = table(spark, [], tmp_path)
     benchmark = spark.createDataFrame([], "item_id long, text string")
