@@ -27,8 +27,15 @@ KINDS = {
 }
 ANY_KIND = "|".join(KINDS.values())
 
-#: Letters are replaced within their row.
-LETTERS = ("aeiou", "bcdfghjklmnpqrstvwxz", "AEIOU", "BCDFGHJKLMNPQRSTVWXZ", "аеиоу", "бвгдклмнпрст", "АЕИОУ", "БВГДКЛМНПРСТ", "0123456789")
+_SMALL = (
+    "aeiou", "bcdfghjklmnpqrstvwxyz", "äöüéèêëáàâåíîïóôøúûæ", "çñšžčřłśźżćńğş",
+    "аеиоуыэюяё", "бвгджзйклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ",
+)
+#: Letters are replaced within their row; those of no row by Latin ones.
+LETTERS = (*_SMALL, *(row.upper() for row in _SMALL), "0123456789")
+LATIN = "abcdefghijklmnopqrstuvwxyz"
+#: Letters that make a name longer, one for each hexadecimal digit, by the script of its last letter.
+MORE_LETTERS = {"IsCyrillic": "аеиоулнрстмдкбгп", "IsGreek": "αειουλνρστμδκβγπ", "L": "aeioulnrstmdkbgp"}
 
 
 def kind_of(entity: str) -> Column:
@@ -69,18 +76,26 @@ def surrogate_of(kind: str, entity: str, identity: str, attempt: int, key: str)
     middle = F.col(entity).substr(F.length(head) + 1, F.length(entity) - F.length(head) - F.length(tail))
     chars = F.split(middle, "")
 
+    # Later attempts are longer where the layout allows it, so that short ones cannot run out.
+    extra = F.substring(stream, 150, attempt)
+    in_front = F.when(F.col(kind) == "email", F.translate(extra, "0123456789", "ghijklmnop")).otherwise("")
+    in_name = F.lit("")
+    for script, letters in reversed(MORE_LETTERS.items()):
+        in_name = F.when(F.col(entity).rlike(rf"\p{{{script}}}$"), F.translate(extra, "0123456789abcdef", letters)).otherwise(in_name)
+    in_name = F.when(F.col(entity).rlike(r"\p{Lu}$"), F.upper(in_name)).otherwise(in_name)
+
+    rows = F.create_map(*[F.lit(x) for row in LETTERS for char in row for x in (char, row)])
+
     def replaced(char: Column, i: Column) -> Column:
         # Counted from the end over letters and digits, so separators change nothing.
         place = F.length(F.regexp_replace(middle.substr(i + 1, F.length(middle)), r"[^\p{L}\p{N}]", ""))
         ending = (F.col(kind) == "name") & ~F.coalesce(F.get(chars, i + 1), F.lit(" ")).rlike(r"\p{L}")
-        options = F.when(ending, char).when(F.col(kind) == "secret", F.lit("0123456789abcdef").substr(byte(place) % 16 + 1, F.lit(1)))
-        for row in LETTERS:
-            options = options.when(F.instr(F.lit(row), char) > 0, F.lit(row).substr(byte(place) % len(row) + 1, F.lit(1)))
-        return options.otherwise(char)
+        row = F.coalesce(F.try_element_at(rows, char), F.when(char.rlike(r"\p{Lu}"), LATIN.upper()).when(char.rlike(r"\p{L}"), LATIN), char)
+        row = F.when(F.col(kind) == "secret", "0123456789abcdef").otherwise(row)
+        last = F.when(i == F.size(chars) - 1, in_name).otherwise("")
+        return F.when(ending, F.concat(last, char)).otherwise(row.substr(F.pmod(byte(place), F.length(row)) + 1, F.lit(1)))
 
-    # Later attempts are longer where the layout allows it, so that short ones cannot run out.
-    more = F.when(F.col(kind) == "email", F.translate(F.substring(stream, 150, attempt), "0123456789", "ghijklmnop")).otherwise("")
-    same_layout = F.concat(head, more, F.array_join(F.transform(chars, replaced), ""), tail)
+    same_layout = F.concat(head, in_front, F.array_join(F.transform(chars, replaced), ""), tail)
     octets = F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (byte(i) % 254 + 1).cast("string"))
     return F.when(F.col(kind) == "ip", F.array_join(octets, ".")).when(F.col(kind) == "card", _with_check_digit(same_layout)).otherwise(same_layout)
 

@@ -173,6 +173,16 @@ def test_surrogates_keep_layout_and_stay_distinct(spark, tmp_path):
     assert len({found[60 + i][0] for i in range(20)}) == 10
 
 
+def test_short_names_do_not_run_out_of_surrogates(spark):
+    # Made-up names.
+    names = ["Mr Yu", "Frau Öz", "Mr Ōe", "Господин Ян", *(f"Mr {first}i" for first in "BCDFGHJKLMNPQRSTVWXYZ"), *(f"Mrs {first}o" for first in "BCDFGHJKL")]
+    found = surrogates.assign_surrogates(spark.createDataFrame([(n,) for n in names], "entity string"), "key").collect()
+    assert sorted(r.entity for r in found) == sorted(names)
+    assert len({r.surrogate.split(" ")[1] for r in found} | {n.split(" ")[1] for n in names}) == 2 * len(names)
+    for r in found:
+        assert re.fullmatch(rf"{r.entity.split(' ')[0]} [^\W\d_]+{r.entity[-1]}", r.surrogate) and r.surrogate.istitle()
+
+
 def test_site_evidence_shrinks_small_sites(spark):
     rows = [(i, "good", "/a/", 0.95) for i in range(50)] + [(100 + i, "bad", "/a/", 0.1) for i in range(50)]
     rows += [(200, "bad", "/b/", 0.5), (201, "good", None, 0.5), (202, None, None, 0.5)]
