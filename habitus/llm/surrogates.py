@@ -5,6 +5,14 @@ number or name gets the same one everywhere, and nobody without the key can
 compute it. Layout, script, country code, top-level domain and a name's title
 and ending (which carry its gender) stay. All surrogates of a corpus are checked
 against each other and against the data found: a clash gets another one.
+
+Names are found after a title only, as one or two capitalised words of two
+letters or more. Not found are names without a title, initials, further words
+of a name, what follows a hyphen or an apostrophe, and names in scripts without
+capitals. Phone numbers are found with a country code, with an area code in
+brackets, in North American groups (3-3-4) or with a leading 0; other national
+numbers look like any number. Keys without a known beginning need 32 letters
+and digits, or 40 with + and /.
 """
 
 from __future__ import annotations
@@ -15,12 +23,30 @@ from pyspark.sql import functions as F
 from habitus.llm.storage import table, with_row_numbers, written
 
 TITLES = "Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Señor|Señora|Господин|Госпожа"
+#: Beginnings of keys that tell who issued them. They stay.
+ISSUERS = r"A[KS]IA|gh[pousr]_|github_pat_|glpat-|hf_|npm_|xox[abeoprs]-|[spr]k_(?:live|test)_|sk-|AIza"
+_KEYS = (
+    r"[0-9A-Fa-f]{32,128}",
+    r"A[KS]IA[0-9A-Z]{16}",
+    r"(?:gh[pousr]_|hf_|npm_)[0-9A-Za-z]{20,255}",
+    r"(?:github_pat_|glpat-|xox[abeoprs]-|[spr]k_(?:live|test)_|sk-|AIza)(?=[\w-]{0,99}\d)[\w-]{16,255}",
+    r"(?=[A-Za-z]{0,127}\d)[0-9A-Za-z]{32,128}",
+    r"(?<![+/.@_-])(?=[A-Za-z+/]{0,39}\d)(?=[^a-z]{0,39}[a-z])(?=[^A-Z]{0,39}[A-Z])[0-9A-Za-z+][0-9A-Za-z+/]{39}(?![+/])",
+)
+_PHONES = (
+    r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]\d{3,4}(?!\d)",
+    r"\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)",
+    r"\+\d{1,3}[ .-]\d(?:[ .-]\d{2,4}){2,4}(?!\d)",
+    # 212-555-0143, then 020 7946 0958, 06 12 34 56 78, 030 1234567 and 0612345678
+    r"(?<![\d+])(?<!\d[.,-])(?:(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}"
+    r"|0\d{1,4}[ .-]\d{3,4}[ .-]\d{3,4}|0\d(?:[ .-]\d\d){4}|0\d{2,4}[ /-]\d{5,8}|(?<!ISBN(?:-10)?:? ?)0[1-9]\d{8,9})(?!-?\d)",
+)
 #: What counts as personal data. Earlier kinds win where two fit.
 KINDS = {
     "email": r"(?<![\w.+-])[\w.+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+){1,8}",
-    "secret": r"(?<![0-9A-Za-z])[0-9a-f]{32,128}(?![0-9A-Za-z])",
+    "secret": rf"(?<![0-9A-Za-z])(?:{'|'.join(_KEYS)})(?![0-9A-Za-z])",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
-    "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]\d{3,4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)",
+    "phone": "|".join(_PHONES),
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
     "name": rf"(?<!\p{{L}})(?:{TITLES})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
@@ -44,10 +70,12 @@ def kind_of(entity: str) -> Column:
 
 
 def identity_of(kind: str, entity: str) -> Column:
-    """What two spellings of the same thing have in common: digits, or lower case without a title."""
+    """What two spellings of the same thing have in common: digits, or lower case without a title. Case counts in keys other than hexadecimal ones."""
     digits = F.regexp_replace(entity, r"[^0-9]", "")
     name = F.lower(F.regexp_replace(entity, rf"^(?:{TITLES})\.? ", ""))
-    return F.when(F.col(kind).isin("phone", "ssn", "card"), digits).when(F.col(kind) == "name", name).otherwise(F.lower(entity))
+    return F.when(F.col(kind).isin("phone", "ssn", "card"), digits).when(F.col(kind) == "name", name).when(
+        (F.col(kind) == "secret") & ~F.col(entity).rlike("^[0-9A-Fa-f]+$"), F.col(entity)
+    ).otherwise(F.lower(entity))
 
 
 def _with_check_digit(number: Column) -> Column:
@@ -67,7 +95,8 @@ def surrogate_of(kind: str, entity: str, identity: str, attempt: int, key: str)
     byte = lambda i: F.conv(stream.substr(F.pmod(i, F.lit(96)) * 2 + 1, F.lit(2)), 16, 10).cast("int")
 
     head = (
-        F.when(F.col(kind) == "phone", F.regexp_extract(entity, r"^\+\d{1,3}(?=\D)", 0))
+        F.when(F.col(kind) == "phone", F.regexp_extract(entity, r"^(?:\+\d{1,3}(?=\D)|0|1(?=[ .-]))", 0))
+        .when(F.col(kind) == "secret", F.regexp_extract(entity, rf"^(?:{ISSUERS})", 0))
         .when(F.col(kind) == "card", F.substring(entity, 1, 1))
         .when(F.col(kind) == "name", F.regexp_extract(entity, rf"^(?:{TITLES})\.? ", 0))
         .otherwise("")
@@ -84,6 +113,8 @@ def surrogate_of(kind: str, entity: str, identity: str, attempt: int, key: str)
         in_name = F.when(F.col(entity).rlike(rf"\p{{{script}}}$"), F.translate(extra, "0123456789abcdef", letters)).otherwise(in_name)
     in_name = F.when(F.col(entity).rlike(r"\p{Lu}$"), F.upper(in_name)).otherwise(in_name)
 
+    hexadecimal = (F.col(kind) == "secret") & F.col(entity).rlike("^[0-9A-Fa-f]+$")
+    digits = F.when(F.col(entity).rlike("[A-F]"), "0123456789ABCDEF").otherwise("0123456789abcdef")
     rows = F.create_map(*[F.lit(x) for row in LETTERS for char in row for x in (char, row)])
 
     def replaced(char: Column, i: Column) -> Column:
@@ -91,7 +122,7 @@ def surrogate_of(kind: str, entity: str, identity: str, attempt: int, key: str)
         place = F.length(F.regexp_replace(middle.substr(i + 1, F.length(middle)), r"[^\p{L}\p{N}]", ""))
         ending = (F.col(kind) == "name") & ~F.coalesce(F.get(chars, i + 1), F.lit(" ")).rlike(r"\p{L}")
         row = F.coalesce(F.try_element_at(rows, char), F.when(char.rlike(r"\p{Lu}"), LATIN.upper()).when(char.rlike(r"\p{L}"), LATIN), char)
-        row = F.when(F.col(kind) == "secret", "0123456789abcdef").otherwise(row)
+        row = F.when(hexadecimal, digits).otherwise(row)
         last = F.when(i == F.size(chars) - 1, in_name).otherwise("")
         return F.when(ending, F.concat(last, char)).otherwise(row.substr(F.pmod(byte(place), F.length(row)) + 1, F.lit(1)))
 

@@ -173,6 +173,24 @@ def test_surrogates_keep_layout_and_stay_distinct(spark, tmp_path):
     assert len({found[60 + i][0] for i in range(20)}) == 10
 
 
+def test_phone_numbers_and_keys_of_many_forms_are_replaced(spark, tmp_path):
+    # Made-up numbers and keys; the layout is the expected form of the surrogate.
+    forms = {
+        "212-555-0143": r"\d{3}-\d{3}-\d{4}", "212.555.0144": r"\d{3}\.\d{3}\.\d{4}", "1-212-555-0145": r"1-\d{3}-\d{3}-\d{4}",
+        "020 7946 0958": r"0\d\d \d{4} \d{4}", "06 12 34 56 78": r"0\d( \d\d){4}", "030 1234567": r"0\d\d \d{7}", "0612345678": r"0\d{9}",
+        "+33 6 12 34 56 79": r"\+33 \d( \d\d){4}",
+        "AKIA" + "Q7ZD2MXK4RTB9WLC": r"AKIA[A-Z0-9]{16}", "ghp_" + "a1B2c3D4e5F6" * 3: r"ghp_[A-Za-z0-9]{36}",
+        "0123456789ABCDEF" * 2: r"[0-9A-F]{32}", "9f86d081884c7d65" * 2: r"[0-9a-f]{32}", "sk-" + "Ab3dE6gH" * 4: r"sk-[A-Za-z0-9]{32}",
+        "qW3rT7yU" * 5: r"[A-Za-z0-9]{40}", "qW3rT/yU+a" * 4: r"[A-Za-z0-9]{5}/.{34}",
+    }
+    plain = ["01.02.2023 12:30", "2023-01-02 10", "1,000,000 of 2000", "ISBN 0306406152", "scikit-learn-and-many-other-long-names-1", "https://example.org/A/b1/" + "c/d/" * 9]
+    texts = [(i, f"See {form}, or key={form}.") for i, form in enumerate(forms)] + [(100 + i, text) for i, text in enumerate(plain)]
+    found = {r.doc.doc_id: (r.doc.text, r.n_replaced) for r in surrogates.without_personal_data(table(spark, texts, tmp_path), "key").collect()}
+    for i, (form, layout) in enumerate(forms.items()):
+        assert re.fullmatch(rf"See ({layout}), or key=\1\.", found[i][0]) and form not in found[i][0], (form, found[i])
+    assert [found[100 + i] for i in range(len(plain))] == [(text, 0) for text in plain]
+
+
 def test_short_names_do_not_run_out_of_surrogates(spark):
     # Made-up names.
     names = ["Mr Yu", "Frau Öz", "Mr Ōe", "Господин Ян", *(f"Mr {first}i" for first in "BCDFGHJKLMNPQRSTVWXYZ"), *(f"Mrs {first}o" for first in "BCDFGHJKL")]
