@@ -105,14 +105,15 @@ def _subword_shares(texts: pa.Array) -> pa.Array:
 
 
 def labelled_sample(labelled: DataFrame, per_language: int) -> list:
-    """About ``per_language`` rows of each language from (text, lang), as subword shares.
+    """About ``per_language`` different texts of each language from (text, lang), as subword shares.
 
-    Rows are picked by a hash of their text, so the sample is the same on
-    every run and does not follow the order of the table.
+    Texts are picked by their hash, so the sample is the same on every run and
+    does not follow the order of the table. Copies of a text count once.
     """
-    counts = labelled.groupBy("lang").count()
-    pick = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / F.lit(1 << 20)
-    picked = labelled.join(F.broadcast(counts), "lang").where(pick < F.lit(per_language) / F.col("count"))
+    labelled = labelled.withColumn("hash", F.xxhash64("text"))
+    counts = labelled.select("lang", "hash").distinct().groupBy("lang").count()
+    pick = F.pmod("hash", F.lit(1 << 20)) / F.lit(1 << 20)
+    picked = labelled.join(F.broadcast(counts), "lang").where(pick < F.lit(per_language) / F.col("count")).dropDuplicates(["lang", "hash"])
     rows = picked.select("lang", _subword_shares("text").alias("subwords")).collect()
     return sorted(rows, key=lambda r: (r["lang"], r["subwords"]["buckets"], r["subwords"]["shares"]))
 

@@ -103,6 +103,12 @@ def test_benchmark_passages_are_found_with_replaced_words(spark, tmp_path):
     assert found[0]["items"][0].n_words == 36
 
 
+def test_copies_of_a_text_enter_the_language_sample_once(spark):
+    rows = [("the same text", "en")] * 50 + [("the same text", "de"), ("another text", "en")]
+    sample = language.labelled_sample(spark.createDataFrame(rows, "text string, lang string"), 1000)
+    assert [r.lang for r in sample] == ["de", "en", "en"]
+
+
 def test_languages_are_told_apart_and_others_rejected(spark, tmp_path):
     texts = [(("the water and the house of " + " ".join(prose(i, 5))), "en") for i in range(60)]
     texts += [(("das Wasser und der Hügel von " + " ".join(prose(i, 5))), "de") for i in range(60)]
