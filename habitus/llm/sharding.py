@@ -84,6 +84,17 @@ def load_map(spark: SparkSession, root: str, version: int) -> DataFrame:
     return spark.read.schema("virtual_slot int, shard int").parquet(f"{root}/version={version}")
 
 
+def add_shard(sized: DataFrame, root: str, version: int) -> DataFrame:
+    """Grow the stored map of ``version`` by one shard, by the present bytes of its slots, and save it as the next version.
+
+    ``sized`` has the ``virtual_slot`` and ``size`` of every record.
+    """
+    spark = sized.sparkSession
+    # One row per slot of the map.
+    shard_of = [r["shard"] for r in load_map(spark, root, version).orderBy("virtual_slot").collect()]
+    return save_map(spark, grown_map(slot_bytes(sized, len(shard_of)), shard_of), root, version + 1)
+
+
 def numbered(sized: DataFrame, slot_map: DataFrame, order: list[str]) -> DataFrame:
     """``sized`` with its ``shard`` and ``slot``: the place in the shard, gapless from 0.
 

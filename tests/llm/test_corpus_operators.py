@@ -8,6 +8,7 @@ import re
 
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from habitus.llm import bpe, decontamination, exact_dedup, language, licenses, near_dedup, quality, sharding, surrogates, urls
 
@@ -155,6 +156,14 @@ def test_shards_are_even_and_grow_by_moving_to_the_new_one_only():
     assert abs(moved - sum(weights) / 41) <= 1000
 
 
+def test_a_stored_map_grows_by_one_shard(spark, tmp_path):
+    sized = spark.range(2000).select(sharding.slot_of("id", 64).alias("virtual_slot"), (F.col("id") % 90 + 10).alias("size"))
+    old = sharding.save_map(spark, sharding.balanced_map(sharding.slot_bytes(sized, 64), 4), str(tmp_path), version=1)
+    sharding.add_shard(sized, str(tmp_path), version=1)
+    before, after = ({r.virtual_slot: r.shard for r in m.collect()} for m in (old, sharding.load_map(spark, str(tmp_path), 2)))
+    assert len(after) == 64 and {after[s] for s in after if after[s] != before[s]} == {4}
+
+
 def test_every_document_has_a_place_in_its_shard(spark, tmp_path):
     table(spark, ODD, tmp_path)
     found = sharding.shard_documents(spark, str(tmp_path), shards=3).collect()
