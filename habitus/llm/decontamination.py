@@ -3,7 +3,9 @@
 A seed is a hash of some words of a window, chosen by a fixed mask; the words
 at the mask's zeros may differ. Seeds of the benchmark and of the documents
 are joined, and around every hit the two texts are compared word by word, so
-a copied passage is found although words in it were replaced.
+a copied passage is found although words in it were replaced. Benchmark items
+shorter than a window have one seed of all their words, and are found when
+copied whole.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from habitus.llm.words import lists, run_hashes, utf8, word_hashes
 
 #: Windows of 12 words of which 8 count.
 MASKS = ("111011010011", "110100111011", "101111001101")
+WINDOW = len(MASKS[0])
 #: Equal words that make an overlap, and what one replaced word in it costs.
 MIN_WORDS = 12
 MISMATCH = 3
@@ -28,21 +31,37 @@ FILTER_BITS = 24
 _PICKED = [[i for i, bit in enumerate(mask) if bit == "1"] for mask in MASKS]
 
 
-def _text_seeds(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Seeds of one text and the places where their windows begin."""
+def _text_seeds(text: np.ndarray, short: list[int] | None) -> tuple[np.ndarray, np.ndarray]:
+    """Seeds of one text and the places where their windows begin.
+
+    Runs of ``short`` lengths have seeds too, each at its first place only;
+    with None, a text shorter than a window has the seed of all its words.
+    """
     words = word_hashes(text)
+    if short is None:
+        short = [len(words)] if 0 < len(words) < WINDOW else []
     by_mask = [run_hashes(words, picked) + np.uint64(m) for m, picked in enumerate(_PICKED)]
-    return np.concatenate(by_mask), np.concatenate([np.arange(len(s), dtype=np.int32) for s in by_mask])
+    places = [np.arange(len(s), dtype=np.int32) for s in by_mask]
+    for n in short:
+        runs, first = np.unique(run_hashes(words, list(range(n))) + np.uint64(len(MASKS) + n), return_index=True)
+        by_mask.append(runs)
+        places.append(first.astype(np.int32))
+    return np.concatenate(by_mask), np.concatenate(places)
+
+
+@F.arrow_udf(IntegerType())
+def _n_words(texts: pa.Array) -> pa.Array:
+    return pa.array([len(word_hashes(text)) for text in utf8(texts)], pa.int32())
 
 
-def _seed_column(text: str, seen: np.ndarray | None = None):
-    """(seed, pos) of every window of a text; with ``seen``, only of seeds in that filter."""
+def _seed_column(text: str, seen: np.ndarray | None = None, short: list[int] | None = None):
+    """(seed, pos) of every window of a text and of runs of ``short`` lengths; with ``seen``, only of seeds in that filter."""
 
     @F.arrow_udf("struct<seeds: array<bigint>, places: array<int>>")
     def find(texts: pa.Array) -> pa.Array:
         seeds, places = [], []
         for data in utf8(texts):
-            seed, place = _text_seeds(data)
+            seed, place = _text_seeds(data, short)
             if seen is not None:
                 bit = seed >> np.uint64(64 - FILTER_BITS)
                 known = (seen[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
@@ -101,13 +120,15 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = M
     """Overlaps of ``docs`` (row, text) with ``benchmark`` (item_id, text): (row, item_id, n_words).
 
     An overlap has ``min_words`` equal words or more, at most one in four of
-    its words replaced. Of items with the same text the smallest id stands for
-    all. Null and empty texts, and texts shorter than a window, have none.
+    its words replaced. An item with fewer words is found when copied whole, be
+    it a single word. Of items with the same text the smallest id stands for
+    all. Null and empty texts have none.
     """
     items = benchmark.where(F.col("text").isNotNull()).groupBy("text").agg(F.min("item_id").alias("item_id"))
-    items = written(items.select("item_id", F.col("text").alias("item_text")), "benchmark-items")
+    items = written(items.select("item_id", F.col("text").alias("item_text"), _n_words("text").alias("item_words")), "benchmark-items")
+    short = [r["item_words"] for r in items.where(F.col("item_words").between(1, WINDOW - 1)).select("item_words").distinct().collect()]
     item_seeds = written(_exploded(items.select("item_id", _seed_column("item_text").alias("found")), "item_id"), "benchmark-seeds")
-    near = docs.select("row", _seed_column("text", seed_filter(item_seeds)).alias("found"))
+    near = docs.select("row", _seed_column("text", seed_filter(item_seeds), short).alias("found"))
     hits = (
         _exploded(near, "row")
         .withColumnRenamed("place", "text_place")
@@ -116,8 +137,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = M
         .distinct()
     )
     pairs = written(hits, "seed-hits").join(items, "item_id").join(docs, "row")
-    checked = pairs.select("row", "item_id", _overlaps("text", "item_text", "diagonal").alias("n_words"))
-    return checked.where(F.col("n_words") >= min_words).groupBy("row", "item_id").agg(F.max("n_words").alias("n_words"))
+    checked = pairs.select("row", "item_id", "item_words", _overlaps("text", "item_text", "diagonal").alias("n_words"))
+    return checked.where(F.col("n_words") >= F.least(F.lit(min_words), "item_words")).groupBy("row", "item_id").agg(F.max("n_words").alias("n_words"))
 
 
 def with_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

@@ -104,6 +104,15 @@ def test_benchmark_passages_are_found_with_replaced_words(spark, tmp_path):
     assert found[0]["items"][0].n_words == 36
 
 
+def test_short_benchmark_items_are_found_when_copied_whole(spark, tmp_path):
+    items = {n: prose(70 + n, n) for n in (3, 8, 11, 12)}
+    texts = [*ODD, *[(n, " ".join(prose(80, 9) + item + ["end"] + item)) for n, item in items.items() if n > 7]]
+    texts += [(30, " ".join(items[3])), (31, " ".join(items[8][:7] + ["other"])), (32, " ".join(prose(81, 5) + items[11][1:]))]
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    found = decontamination.with_overlaps(table(spark, texts, tmp_path), benchmark).where("items IS NOT NULL").collect()
+    assert sorted((r.doc.doc_id, [tuple(i) for i in r["items"]]) for r in found) == [(8, [(8, 8)]), (11, [(11, 11)]), (12, [(12, 12)]), (30, [(3, 3)])]
+
+
 def test_copies_of_a_text_enter_the_language_sample_once(spark):
     rows = [("the same text", "en")] * 50 + [("the same text", "de"), ("another text", "en")]
     sample = language.labelled_sample(spark.createDataFrame(rows, "text string, lang string"), 1000)
