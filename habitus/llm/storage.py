@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from habitus.session import CHECKPOINT_DIR_KEY, scratch_path
 
+#: Folders that this run has made.
+_made: set[str] = set()
+
 
 def shared_path(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared checkpoint folder of the cluster.
@@ -19,7 +22,18 @@ def shared_path(spark: SparkSession, name: str) -> str:
     local = spark.sparkContext.master.split("[")[0] == "local"
     if local and not spark.conf.get(CHECKPOINT_DIR_KEY, None) and not spark.sparkContext.getCheckpointDir():
         spark.conf.set(CHECKPOINT_DIR_KEY, tempfile.mkdtemp(prefix="shared-"))
-    return scratch_path(spark, name)
+    path = scratch_path(spark, name)
+    _made.add(path)
+    return path
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a table that is no longer read. Only folders from :func:`shared_path` of this run can be deleted."""
+    if path not in _made:
+        raise ValueError(f"{path} was not made here")
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    _made.remove(path)
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
