@@ -73,7 +73,10 @@ def refused_records(
 
 
 def context_itemsets(
-    contexts: DataFrame, attributes: Mapping[str, Iterable[str]] | None = None, exclude: str | None = None
+    contexts: DataFrame,
+    attributes: Mapping[str, Iterable[str]] | None = None,
+    exclude: str | None = None,
+    keep: Iterable[str] = (),
 ) -> DataFrame:
     """One keyed, sorted item list per context, for mining.
 
@@ -82,18 +85,19 @@ def context_itemsets(
     ``attributes`` only the named keys are used. Items are sorted by code
     point, and a context without items gives no row. With ``exclude``,
     contexts whose items would contain that text are left out, tested on
-    the maps (see :func:`exclude_contexts`).
+    the maps (see :func:`exclude_contexts`). ``keep`` names further columns to
+    pass on.
     """
     # Taking the id out first lets the optimizer fold the entity struct away,
     # so an unused entity name is never read from the scan.
-    keyed = contexts.select(F.col("entity.id").alias("entity_id"), "time", "context_id", "location", "situation")
+    keyed = contexts.select(F.col("entity.id").alias("entity_id"), "time", "context_id", "location", "situation", *keep)
     if exclude is not None:
         kept = exclude_contexts(keyed, exclude, attributes)
         if kept is None:
             raise ValueError(f"cannot test {exclude!r} on the maps; use exclude_itemsets")
         keyed = kept
     return keyed.where(has_items(attributes)).select(
-        "entity_id", "time", "context_id", itemset(attributes).alias("items")
+        "entity_id", "time", "context_id", itemset(attributes).alias("items"), *keep
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from habitus.functions.columns import fuse_step, utc_day, window_start
@@ -11,13 +11,13 @@ DAY_MS = 86_400_000
 HOUR_MS = 3_600_000
 
 
-def build_sequences(itemsets: DataFrame, interval_ms: int | None = DAY_MS) -> DataFrame:
+def build_sequences(itemsets: DataFrame, interval_ms: int | None = DAY_MS, *totals: Column) -> DataFrame:
     """One sequence per entity and tumbling window of ``interval_ms``.
 
     Steps are the itemsets ordered by time, then context id, then items;
     repeated rows and equal times stay separate steps. With
     ``interval_ms=None`` there is one sequence per entity and a NULL
-    ``window_start``.
+    ``window_start``. ``totals`` are further aggregates over a window's itemsets.
 
     Plans as one shuffle on (entity_id, window_start) with partial
     collection on the map side. Each sequence is one row, so the window
@@ -29,13 +29,13 @@ def build_sequences(itemsets: DataFrame, interval_ms: int | None = DAY_MS) -> Da
         if interval_ms <= 0:
             raise ValueError("interval_ms must be positive")
         start = window_start("time", interval_ms)
-    return _collected(itemsets.select("entity_id", start.alias("window_start"), "time", "context_id", "items"))
+    return _collected(itemsets.withColumn("window_start", start), *totals)
 
 
-def _collected(steps: DataFrame) -> DataFrame:
+def _collected(steps: DataFrame, *totals: Column) -> DataFrame:
     """One ordered sequence per entity and ``window_start``."""
     ordered = F.sort_array(F.collect_list(F.struct("time", "context_id", "items")))
-    return steps.groupBy("entity_id", "window_start").agg(F.transform(ordered, lambda s: s["items"]).alias("sequence"))
+    return steps.groupBy("entity_id", "window_start").agg(F.transform(ordered, lambda s: s["items"]).alias("sequence"), *totals)
 
 
 def session_sequences(itemsets: DataFrame, gap_ms: int = HOUR_MS) -> DataFrame:

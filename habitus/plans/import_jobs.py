@@ -63,15 +63,9 @@ def import_json_lines(
         parsed.unpersist()
 
 
-def first_delivery_lines(files: DataFrame, line_ids: DataFrame | None = None) -> DataFrame:
-    """Numbered lines (file_name, line_no, record_id, payload) of one delivery per file name.
-
-    When a name was delivered more than once, the earliest file (by
-    modification time, then path) is read. Ids come from ``line_ids``
-    (file_name, line_no, record_id) when given, else from a hash of the
-    file name and line number.
-    """
-    lines = feed_source.lines_of_files(feed_source.earliest_deliveries(files))
+def with_line_ids(lines: DataFrame, line_ids: DataFrame | None = None) -> DataFrame:
+    """Lines with a ``record_id``: from ``line_ids`` (file_name, line_no, record_id) when given,
+    else from a hash of the file name and line number."""
     if line_ids is not None:
         return feed_source.attach_line_ids(lines, line_ids)
     return lines.withColumn("record_id", F.xxhash64("file_name", "line_no"))
@@ -94,9 +88,14 @@ def import_json_files(
     line_ids: DataFrame | None = None,
     as_of: dt.datetime | str = DEFAULT_AS_OF,
 ) -> None:
-    """Import every JSON-lines file under ``files_path`` (one delivery per file name)."""
-    files = feed_source.read_delivery_files(spark, files_path)
-    import_json_lines(first_delivery_lines(files, line_ids), store, import_id, as_of=as_of)
+    """Import every JSON-lines file under ``files_path``.
+
+    When a name was delivered more than once, the earliest file counts (by
+    modification time, then path).
+    """
+    first = feed_source.earliest_deliveries(feed_source.delivery_files(spark, files_path)).select("file_path")
+    lines = feed_source.number_lines(feed_source.read_delivered_lines(spark, files_path)).join(first, "file_path", "left_semi")
+    import_json_lines(with_line_ids(lines, line_ids), store, import_id, as_of=as_of)
 
 
 def import_database(

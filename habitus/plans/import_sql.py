@@ -15,6 +15,10 @@ SELECT *, {_DAY} AS day, 'reload-1' AS import_id FROM ({COMPOSED_CONTEXTS_SQL})
 WHERE time >= TIMESTAMPTZ '2025-11-01 00:00:00+00' AND time < TIMESTAMPTZ '2025-12-01 00:00:00+00'
 """
 
+COMPACTED_HISTORY_SQL = f"SELECT DISTINCT ON (context_id) *, {_DAY} AS day, 'a' AS import_id FROM ({COMPOSED_CONTEXTS_SQL})"
+
+WITHOUT_HUB_SQL = f"SELECT * FROM ({IMPORTED_CONTEXTS_SQL}) WHERE entity.id <> 'hub-5e2a91c07d3b'"
+
 _ZONED = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
 _LOCAL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
 

@@ -324,3 +324,25 @@ counts AS (
 )
 SELECT min_support, patterns FROM counts WHERE patterns <= 500 ORDER BY min_support LIMIT 1
 """
+
+_WEEK_US = 7 * DAY_US
+_FIRST_ROUND = "TIMESTAMPTZ '2025-09-08 00:00:00+00'"
+# Rounds of uploads end every week; the first one takes everything before its end.
+_ROUND_END = f"""
+CASE WHEN uploaded_at < {_FIRST_ROUND} THEN {_FIRST_ROUND}
+     ELSE to_timestamp((epoch_us({_FIRST_ROUND}) + {_WEEK_US} * (1 + (epoch_us(uploaded_at) - epoch_us({_FIRST_ROUND})) // {_WEEK_US})) / 1000000) END
+"""
+
+# The round travels inside the context id, which comes first when steps are ordered.
+REFRESHED_SEQUENCES_SQL = f"""
+WITH contexts AS MATERIALIZED (
+  SELECT {{'id': context_id, 'round_end': {_ROUND_END}}} AS context_id, {{'id': entity_id}} AS entity,
+         coalesce(observed_at, {_ROUND_END}) AS time, location, situation
+  FROM context_log WHERE entity_id IS NOT NULL
+), {_routine_items(_ROOM_ACT)}, seqs AS (
+  SELECT entity_id, {_WINDOW} AS window_start, list(items ORDER BY time, context_id, items) AS sequence,
+         max(context_id.round_end) AS refreshed_at
+  FROM itemsets GROUP BY ALL
+)
+SELECT entity_id, window_start, {_FUSE} AS sequence, refreshed_at FROM seqs
+"""

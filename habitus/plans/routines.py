@@ -33,17 +33,19 @@ def routine_itemsets(
     contexts: DataFrame,
     attributes: Mapping[str, Iterable[str]] | None = ROUTINE_ATTRIBUTES,
     needle: str | None = "Door",
+    keep: Iterable[str] = (),
 ) -> DataFrame:
     """Itemsets of the chosen attribute keys, without records holding ``needle``.
 
     Where the needle allows it, records are dropped on their maps before the
-    items are built, which gives the same rows for less work.
+    items are built, which gives the same rows for less work. ``keep`` names
+    further columns of ``contexts`` to pass on.
     """
     if needle is None:
-        return context_itemsets(contexts, attributes)
+        return context_itemsets(contexts, attributes, keep=keep)
     if exclude_contexts(contexts, needle, attributes) is not None:
-        return context_itemsets(contexts, attributes, exclude=needle)
-    return exclude_itemsets(context_itemsets(contexts, attributes), needle)
+        return context_itemsets(contexts, attributes, exclude=needle, keep=keep)
+    return exclude_itemsets(context_itemsets(contexts, attributes, keep=keep), needle)
 
 
 def routine_sequences(

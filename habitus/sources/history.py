@@ -6,16 +6,24 @@ Layout below one root folder::
     <root>/quarantine/import_id=.../*.parquet
     <root>/imported_files/import_id=.../*.parquet
     <root>/batches/<import id>/*.parquet
+    <root>/rewrite/day=.../import_id=.../*.parquet
 
 Appends never deduplicate. A reset overwrites the whole table in static
 mode, so no partition of an earlier load survives. Batches of incremental
 imports overwrite only their own ``import_id`` partitions (dynamic mode),
 which makes a replayed batch store nothing twice.
+
+Days can be rewritten, to merge files or drop rows. Their new contents are
+first written beside the old ones, to ``rewrite``, and then replace them day by
+day. Once complete, the new contents count, so a job that is stopped in between
+loses nothing: readers see them, and the next writer finishes the work.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +34,10 @@ from habitus import schemas
 from habitus.functions.columns import utc_day
 
 
+#: Days that are replaced at a time; each is a job of its own.
+REWRITTEN_AT_ONCE = 8
+
+
 @dataclass(frozen=True)
 class HistoryStore:
     """Paths of the tables that make up one context history."""
@@ -48,6 +60,10 @@ class HistoryStore:
     def batches(self) -> str:
         return f"{self.root}/batches"
 
+    @property
+    def rewrite(self) -> str:
+        return f"{self.root}/rewrite"
+
 
 def with_partitions(contexts: DataFrame, import_id: str | None = None) -> DataFrame:
     """Add ``day`` (UTC date of ``time``) and, when given, a constant ``import_id``."""
@@ -78,6 +94,7 @@ def by_day(contexts: DataFrame) -> DataFrame:
 
 def append_history(contexts: DataFrame, store: HistoryStore, import_id: str) -> None:
     """Append contexts under ``import_id``, partitioned by day and import. No deduplication."""
+    finish_rewrite(contexts.sparkSession, store)
     (
         by_day(with_partitions(contexts, import_id))
         .write.mode("append")
@@ -88,6 +105,7 @@ def append_history(contexts: DataFrame, store: HistoryStore, import_id: str) ->
 
 def replace_history(contexts: DataFrame, store: HistoryStore, import_id: str) -> None:
     """Replace everything stored with ``contexts``; an empty input clears the store."""
+    finish_rewrite(contexts.sparkSession, store)
     (
         by_day(with_partitions(contexts, import_id))
         .write.mode("overwrite")
@@ -99,6 +117,7 @@ def replace_history(contexts: DataFrame, store: HistoryStore, import_id: str) ->
 
 def overwrite_batch(contexts: DataFrame, store: HistoryStore) -> None:
     """Write contexts that already carry their batch's ``import_id``, replacing only its partitions."""
+    finish_rewrite(contexts.sparkSession, store)
     (
         by_day(contexts.select(*schemas.HISTORY.fieldNames()))
         .write.mode("overwrite")
@@ -113,7 +132,57 @@ def read_history(spark: SparkSession, store: HistoryStore) -> DataFrame:
 
     Filters on ``day`` prune partitions; other filters reach the Parquet scan.
     """
-    return _read_table(spark, store.contexts, schemas.HISTORY)
+    stored = _read_table(spark, store.contexts, schemas.HISTORY)
+    days = _rewritten_days(spark, store)
+    if not days:
+        return stored
+    return stored.where(~F.col("day").isin(days)).union(_read_table(spark, store.rewrite, schemas.HISTORY))
+
+
+def _rewritten_days(spark: SparkSession, store: HistoryStore) -> list[dt.date]:
+    """Days whose new contents are complete but may not have replaced the old ones yet."""
+    if not path_exists(spark, f"{store.rewrite}/_SUCCESS"):
+        return []
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{store.rewrite}/day=*")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(dt.date.fromisoformat(status.getPath().getName().removeprefix("day=")) for status in found or [])
+
+
+def _replace_days(spark: SparkSession, store: HistoryStore, days: list[dt.date]) -> None:
+    """Put the contents of ``days`` in ``store.rewrite``, which may be none, in place of the stored ones."""
+    new = _read_table(spark, store.rewrite, schemas.HISTORY)
+
+    def replace(day: dt.date) -> None:
+        rows = new.where(F.col("day") == F.lit(day)).drop("day")
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy("import_id").parquet(f"{store.contexts}/day={day.isoformat()}")
+
+    with ThreadPoolExecutor(REWRITTEN_AT_ONCE) as pool:
+        list(pool.map(replace, days))
+    spark.createDataFrame([], schemas.HISTORY).coalesce(1).write.mode("overwrite").parquet(store.rewrite)
+
+
+def finish_rewrite(spark: SparkSession, store: HistoryStore) -> None:
+    """Complete a rewrite that was stopped after its new contents were written."""
+    days = _rewritten_days(spark, store)
+    if days:
+        _replace_days(spark, store, days)
+
+
+def rewrite_days(spark: SparkSession, store: HistoryStore, days: list[dt.date], change: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace the stored contexts of ``days`` by what ``change`` makes of them; other days are not touched.
+
+    One job prepares all days; each is then replaced as a whole, with whatever
+    else its folder holds.
+    """
+    finish_rewrite(spark, store)
+    if not days:
+        return
+    changed = change(read_history(spark, store).where(F.col("day").isin(days)))
+    by_day(changed.select(*schemas.HISTORY.fieldNames())).write.mode("overwrite").option(
+        "partitionOverwriteMode", "static"
+    ).partitionBy(*schemas.HISTORY_PARTITIONS).parquet(store.rewrite)
+    _replace_days(spark, store, days)
 
 
 def append_quarantine(refused: DataFrame, store: HistoryStore, import_id: str, mode: str = "append") -> None:
@@ -193,6 +262,9 @@ IMPORTED_FILES = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
         T.StructField("file_path", T.StringType()),
+        T.StructField("lines", T.LongType()),
+        T.StructField("stored", T.LongType()),
+        T.StructField("refused", T.LongType()),
         T.StructField("import_id", T.StringType()),
     ]
 )
@@ -214,9 +286,10 @@ def batch_as_of(spark: SparkSession, store: HistoryStore, import_id: str, as_of:
 
 
 def write_imported_files(files: DataFrame, store: HistoryStore, import_id: str) -> None:
-    """Record the file names an import took, replacing only ``import_id``'s partition."""
+    """Record the files an import took and how many of their lines it stored and refused,
+    replacing only ``import_id``'s partition."""
     (
-        files.select("file_name", "file_path")
+        files.select("file_name", "file_path", "lines", "stored", "refused")
         .withColumn("import_id", F.lit(import_id))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
