@@ -17,6 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from habitus.functions.columns import contains_pattern
 from habitus.session import materialize
 
 
@@ -77,3 +78,18 @@ def mine_entity_patterns(sequences: DataFrame, min_share: float = 0.5, max_steps
     for more in found[1:]:
         result = result.unionByName(more)
     return result
+
+
+def habit_adherence(sequences: DataFrame, habits: DataFrame) -> DataFrame:
+    """How many of its entity's habits each sequence keeps: entity_id, window_start, habits, kept, share.
+
+    An entity's habits travel as one list, so every sequence is tested once and
+    in place. Sequences of entities without a habit give no row. Summed over an
+    entity's sequences, ``kept`` equals the frequencies of its habits.
+    """
+    own = habits.groupBy("entity_id").agg(F.collect_list("pattern").alias("patterns"))
+    kept = F.size(F.filter("patterns", lambda pattern: contains_pattern("sequence", pattern)))
+    counted = sequences.join(own, "entity_id").select(
+        "entity_id", "window_start", F.size("patterns").cast("long").alias("habits"), kept.cast("long").alias("kept")
+    )
+    return counted.withColumn("share", F.col("kept") / F.col("habits"))

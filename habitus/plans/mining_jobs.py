@@ -24,7 +24,7 @@ from habitus.operators.contexts import (
     refused_records,
     timestamp_literal,
 )
-from habitus.operators.habits import mine_entity_patterns
+from habitus.operators.habits import habit_adherence, mine_entity_patterns
 from habitus.operators.patterns import (
     approx_item_support,
     entity_pattern_days,
@@ -35,6 +35,7 @@ from habitus.operators.patterns import (
     mine_patterns,
     top_patterns,
 )
+from habitus.operators.prediction import following_steps, predict_next_steps, train_next_steps
 from habitus.operators.sequences import DAY_MS, HOUR_MS, build_sequences, fuse_itemsets, session_sequences
 from habitus.plans.routines import (
     ROUTINE_STEPS,
@@ -52,6 +53,7 @@ from habitus.sources import feed as feed_source
 from habitus.sources.history import HistoryStore, append_history, append_quarantine, read_history
 
 PERIOD = (dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc), dt.datetime(2025, 11, 1, tzinfo=dt.timezone.utc))
+HELD_OUT = (dt.datetime(2025, 11, 1, tzinfo=dt.timezone.utc), dt.datetime(2025, 12, 1, tzinfo=dt.timezone.utc))
 HISTORY_CUT_OFF = dt.datetime(2025, 11, 1, tzinfo=dt.timezone.utc)
 
 
@@ -290,6 +292,26 @@ def routines_per_entity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mine_entity_patterns(routine_sequences(contexts_from_log(spark, tables_dir)), 0.5, 3)
 
 
+def habit_adherence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per entity-day, how many of the entity's own habits it keeps, so that unusual days stand out."""
+    sequences = materialize(routine_sequences(contexts_from_log(spark, tables_dir)))
+    return habit_adherence(sequences, mine_entity_patterns(sequences, 0.5, 3))
+
+
+def predict_next_step_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predictions for the steps of November 2025 from what followed what before.
+
+    Without any day before November there is nothing to predict from, and no row.
+    """
+    steps = following_steps(routine_itemsets(contexts_from_log(spark, tables_dir)))
+    past = materialize(steps.where(F.col("window_start") < timestamp_literal(HELD_OUT[0])))
+    usual = past.groupBy("step").count().orderBy(F.desc("count"), "step").first()
+    held_out = steps.where((F.col("window_start") >= timestamp_literal(HELD_OUT[0])) & (F.col("window_start") < timestamp_literal(HELD_OUT[1])))
+    if usual is None:
+        held_out = held_out.where(F.lit(False))
+    return predict_next_steps(held_out, train_next_steps(past), usual.step if usual else "")
+
+
 def late_arrivals(records: DataFrame, cut_off=HISTORY_CUT_OFF) -> DataFrame:
     """Records observed before ``cut_off`` but uploaded at or after it, once per context id."""
     t = timestamp_literal(cut_off)

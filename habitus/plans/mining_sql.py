@@ -242,6 +242,19 @@ FROM (SELECT * FROM g1 UNION ALL SELECT * FROM g2 UNION ALL SELECT * FROM g3) g
 """
 
 
+# How many of its entity's habits each day keeps, from the level tables of the habits.
+HABIT_ADHERENCE_SQL = f"""
+WITH {_CONTEXTS}, {_routine_items(_ROOM_ACT)}, {_routine_steps()}, {_entity_levels(3)},
+habits AS (SELECT entity_id, p FROM g1 UNION ALL SELECT entity_id, p FROM g2 UNION ALL SELECT entity_id, p FROM g3),
+held AS (SELECT entity_id, ws, p FROM h1 UNION ALL SELECT entity_id, ws, p FROM h2 UNION ALL SELECT entity_id, ws, p FROM h3),
+kept AS (SELECT entity_id, ws, count(*) AS kept FROM held SEMI JOIN habits USING (entity_id, p) GROUP BY ALL)
+SELECT d.entity_id, d.ws AS window_start, h.habits, coalesce(k.kept, 0) AS kept, coalesce(k.kept, 0) / h.habits AS share
+FROM (SELECT DISTINCT entity_id, ws FROM steps) d
+JOIN (SELECT entity_id, count(*) AS habits FROM habits GROUP BY ALL) h USING (entity_id)
+LEFT JOIN kept k USING (entity_id, ws)
+"""
+
+
 # Unfused routines: steps keep their items apart, so a pattern step (one
 # item) matches any step holding it; six different single items, support 0.05.
 UNFUSED_ROUTINES_SQL = f"""
