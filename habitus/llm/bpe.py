@@ -4,8 +4,9 @@ Texts are cut into words, and every text becomes a list of word numbers, one
 for each position. Numbers count the distinct words of a block of texts. The
 words of all blocks are shuffled by a hash, so that equal words meet in one
 task, which encodes each of them once. The token ids then join their block
-again, and each text is put together by its positions. Decoding looks the ids
-up in the table of token bytes.
+again, and each text is put together by its positions. The blocks themselves
+are shuffled once and read twice. Decoding looks the ids up in the table of
+token bytes.
 
 Words and numbers travel in packs, a few per block, instead of one row each:
 the plain form has a row for every word of the corpus in two shuffles.
@@ -22,29 +23,29 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from habitus.llm.storage import table, written
+from habitus.llm.storage import table
 from habitus.llm.words import lists
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: The words of the vocabulary: contractions, letters, numbers and other signs with a space before, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_WORDS = 1_000_000
-#: Packs that the words of a block are dealt to.
-SLICES = 128
 
 # The tokenizer means Unicode's white space by \s; Python counts U+001C to U+001F as well.
 _WORDS = regex.compile(SPLIT.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\S", r"\P{White_Space}").replace(r"\s", r"\p{White_Space}"))
 _SPACE_BY_SPACE = re.compile(r"\s | \s| \Z")
-#: Texts, and token ids, that go to Spark at a time.
-BATCH_TEXTS, BATCH_IDS = 500, 1_000_000
+#: Texts that go to Spark at a time.
+BATCH_TEXTS = 500
+# In the place of a slice: the slices of a block's words in order, and the positions of one text.
+_ORDER, _POSITIONS = -1, -2
 _PACK = "block: bigint, slice: int, id: bigint, payload: binary"
-_CUT = f"{_PACK}, words: binary"
 
 
 class Vocabulary(NamedTuple):
@@ -96,9 +97,10 @@ def _unpack_words(payload: bytes) -> list[bytes]:
 
 
 class _Block:
-    """The distinct words of consecutive texts, numbered as they appear."""
+    """The distinct words of consecutive texts, numbered as they appear and dealt to ``n_slices`` by a hash."""
 
-    def __init__(self) -> None:
+    def __init__(self, n_slices: int) -> None:
+        self.n_slices = n_slices
         self.numbers: dict[str, int] = {}
         self.known: dict[str, list[int]] = {}
         self.n_words = 0
@@ -121,58 +123,47 @@ class _Block:
         self.n_words += len(found)
         return np.array(found, np.uint32)
 
-    def slices(self) -> Iterator[tuple[int, list[bytes]]]:
-        """The words of each slice, in the order of their numbers."""
-        dealt: list[list[bytes]] = [[] for _ in range(SLICES)]
+    def packs(self) -> Iterator[tuple[int, bytes]]:
+        """The words of each slice, in the order of their numbers, and the slice of each number."""
+        dealt: dict[int, list[bytes]] = {}
+        order = []
         for word in self.numbers:
             coded = word.encode("utf-8", "surrogatepass")
-            dealt[zlib.crc32(coded) % SLICES].append(coded)
-        yield from ((i, words) for i, words in enumerate(dealt) if words)
+            order.append(zlib.crc32(coded) % self.n_slices)
+            dealt.setdefault(order[-1], []).append(coded)
+        yield _ORDER, _pack(np.array(order, np.uint32))
+        yield from ((part, _pack_words(words)) for part, words in dealt.items())
 
 
-def _batch(rows: list[tuple], *more: str) -> pa.RecordBatch:
-    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.binary(), *[pa.binary()] * len(more)]
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.binary()]
     columns = zip(*rows) if rows else [[]] * len(kinds)
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["block", "slice", "id", "payload", *more])
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["block", "slice", "id", "payload"])
 
 
-def _cut(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _cut(docs: DataFrame, n_slices: int) -> DataFrame:
     """Packs of the blocks of ``docs`` (id, text): their distinct words, and one pack of positions per text.
 
-    A block ends after ``BLOCK_WORDS`` words or with its partition. Positions
-    also say in which slice and place the words of the block are, so they need
-    no further numbering. Both are cut in one job and kept, since a second job
-    may find other partitions, and so other blocks.
+    A block ends after ``BLOCK_WORDS`` words or with its partition.
     """
 
-    def ended(number: int, block: _Block) -> list[tuple]:
-        return [(number, -1, None, _order(block), None), *((number, i, None, None, _pack_words(found)) for i, found in block.slices())]
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        block = _Block()
+        block = _Block(n_slices)
         for batch in batches:
             rows = []
             for row_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                positions = block.positions(text.as_py() or "")
-                rows.append((number, SLICES, row_id, _pack(positions), None))
+                rows.append((number, _POSITIONS, row_id, _pack(block.positions(text.as_py() or ""))))
                 if block.n_words >= BLOCK_WORDS:
-                    rows += ended(number, block)
-                    number, block = number + 1, _Block()
+                    rows += [(number, part, None, pack) for part, pack in block.packs()]
+                    number, block = number + 1, _Block(n_slices)
                 if len(rows) >= BATCH_TEXTS:
-                    yield _batch(rows, "words")
+                    yield _batch(rows)
                     rows = []
-            yield _batch(rows, "words")
-        yield _batch(ended(number, block), "words")
-
-    packs = written(docs.select("id", "text").mapInArrow(cut, _CUT), "blocks")
-    words = packs.where("words IS NOT NULL").select("block", "slice", "id", F.col("words").alias("payload"))
-    return words, packs.where("payload IS NOT NULL").drop("words")
-
+            yield _batch(rows)
+        yield _batch([(number, part, None, pack) for part, pack in block.packs()])
 
-def _order(block: _Block) -> bytes:
-    """The slice of each word of a block, by its number."""
-    return _pack(np.array([zlib.crc32(w.encode("utf-8", "surrogatepass")) % SLICES for w in block.numbers], np.uint32))
+    return docs.select("id", "text").mapInArrow(cut, _PACK)
 
 
 def _encode_words(packs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -198,7 +189,11 @@ def _encode_words(packs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 rows.append((block, part, None, _pack(np.array([len(ids) for ids in found], np.uint32), flat)))
             yield _batch(rows)
 
-    return packs.repartition("slice").sortWithinPartitions("slice").mapInArrow(encode, _PACK)
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (batch.filter(pc.greater_equal(batch.column("slice"), 0)) for batch in batches)
+
+    # A filter by Spark would move below the shuffle of the blocks, which could then not be read again for the positions.
+    return packs.mapInArrow(words, _PACK).repartition("slice").sortWithinPartitions("slice").mapInArrow(encode, _PACK)
 
 
 def _joined_ids(order: np.ndarray, packs: dict[int, list[np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -226,40 +221,24 @@ def encoded(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     The whole text is encoded, without special tokens. A null or empty text
     has no ids; repeated rows and ids are kept as they are.
     """
-    words_of_blocks, positions = _cut(docs)
-    ids_of_words = written(_encode_words(words_of_blocks, vocabulary), "word-ids")
-
-    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, order, packs, words = None, None, {}, None
-
-        def joined(found: list, ids: list[np.ndarray]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), lists(ids, pa.int32())], ["id", "ids"])
-
-        for batch in batches:
-            found, ids, n = [], [], 0
-            for block, part, row_id, payload in zip(*(batch.column(k).to_pylist() for k in range(4))):
-                if block != current:
-                    current, packs, words = block, {}, None
-                arrays = _unpack(payload)
-                if part < 0:
-                    (order,) = arrays
-                elif part < SLICES:
-                    packs[part] = arrays
-                else:
-                    if words is None:
-                        words, packs = _joined_ids(order, packs), {}
-                    starts, lengths, flat = words
-                    at = arrays[0].astype(np.int64)
-                    found.append(row_id)
-                    ids.append(flat[_ranges(starts[at], lengths[at])].astype(np.int32))
-                    n += len(ids[-1])
-                    if n >= BATCH_IDS:
-                        yield joined(found, ids)
-                        found, ids, n = [], [], 0
-            yield joined(found, ids)
-
-    together = positions.union(ids_of_words)
-    return together.repartition("block").sortWithinPartitions("block", "slice").mapInArrow(assemble, "id: bigint, ids: array<int>")
+    n_slices = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = _cut(docs, n_slices).repartition("block")
+    ids_of_words = _encode_words(blocks, vocabulary)
+
+    def assemble(packs: pa.Table, found: pa.Table) -> pa.Table:
+        slices, row_ids, payloads = (packs.column(k).to_pylist() for k in ("slice", "id", "payload"))
+        (order,) = _unpack(payloads[slices.index(_ORDER)])
+        encoded_slices = {part: _unpack(payload) for part, payload in zip(found.column("slice").to_pylist(), found.column("payload").to_pylist())}
+        starts, lengths, flat = _joined_ids(order, encoded_slices)
+        texts, ids = [], []
+        for part, row_id, payload in zip(slices, row_ids, payloads):
+            if part == _POSITIONS:
+                at = _unpack(payload)[0].astype(np.int64)
+                texts.append(row_id)
+                ids.append(flat[_ranges(starts[at], lengths[at])].astype(np.int32))
+        return pa.table([pa.array(texts, pa.int64()), lists(ids, pa.int32())], ["id", "ids"])
+
+    return blocks.groupBy("block").cogroup(ids_of_words.groupBy("block")).applyInArrow(assemble, "id: bigint, ids: array<int>")
 
 
 def decoded(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
