@@ -93,3 +93,19 @@ def habit_adherence(sequences: DataFrame, habits: DataFrame) -> DataFrame:
         "entity_id", "window_start", F.size("patterns").cast("long").alias("habits"), kept.cast("long").alias("kept")
     )
     return counted.withColumn("share", F.col("kept") / F.col("habits"))
+
+
+def closed_patterns(habits: DataFrame) -> DataFrame:
+    """``habits`` without those that a longer one of the same entity and frequency implies.
+
+    ``habits`` must hold every frequent pattern, as :func:`mine_entity_patterns`
+    returns them. A pattern between two of equal frequency then has that
+    frequency too, so it is enough to look one step further: every pattern
+    drops what is left of it without one step, and no two patterns are compared.
+    """
+    without_one = F.transform(
+        F.sequence(F.lit(1), F.size("pattern")),
+        lambda i: F.concat(F.slice("pattern", F.lit(1), i - 1), F.slice("pattern", i + 1, F.size("pattern"))),
+    )
+    implied = habits.where(F.size("pattern") > 1).select("entity_id", "frequency", F.explode(without_one).alias("pattern"))
+    return habits.join(implied, ["entity_id", "pattern", "frequency"], "left_anti").select(*habits.columns)

@@ -24,7 +24,8 @@ from habitus.operators.contexts import (
     refused_records,
     timestamp_literal,
 )
-from habitus.operators.habits import habit_adherence, mine_entity_patterns
+from habitus.operators.gap_limited import mine_gap_limited
+from habitus.operators.habits import closed_patterns, habit_adherence, mine_entity_patterns
 from habitus.operators.patterns import (
     approx_item_support,
     entity_pattern_days,
@@ -292,6 +293,19 @@ def routines_per_entity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mine_entity_patterns(routine_sequences(contexts_from_log(spark, tables_dir)), 0.5, 3)
 
 
+def gap_limited_routines_job(
+    spark: SparkSession, tables_dir: str, max_gap_ms: int = HOUR_MS, min_support: float = 0.005
+) -> DataFrame:
+    """Daily routines done in one go: each of their six steps follows the one before within an hour."""
+    itemsets = routine_itemsets(contexts_from_log(spark, tables_dir))
+    return mine_gap_limited(itemsets, max_gap_ms, min_support, ROUTINE_STEPS)
+
+
+def closed_routines_per_entity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each entity's habits, condensed to those that no longer habit of equal frequency implies."""
+    return closed_patterns(routines_per_entity_job(spark, tables_dir))
+
+
 def habit_adherence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per entity-day, how many of the entity's own habits it keeps, so that unusual days stand out."""
     sequences = materialize(routine_sequences(contexts_from_log(spark, tables_dir)))

@@ -359,3 +359,34 @@ WITH contexts AS MATERIALIZED (
 )
 SELECT entity_id, window_start, {_FUSE} AS sequence, refreshed_at FROM seqs
 """
+
+
+def _gap_levels(n: int, gap_us: int) -> str:
+    parts = ["""
+m1 AS MATERIALIZED (SELECT entity_id, ws, [step] AS p, pos, t FROM moments),
+k1 AS MATERIALIZED (SELECT p, count(DISTINCT (entity_id, ws)) AS frequency FROM m1 GROUP BY p HAVING frequency >= (SELECT need FROM least))"""]
+    for k in range(2, n + 1):
+        parts.append(f"""
+m{k} AS MATERIALIZED (
+  SELECT DISTINCT m.entity_id, m.ws, list_append(m.p, s.step) AS p, s.pos, s.t
+  FROM m{k - 1} m SEMI JOIN k{k - 1} f ON m.p = f.p
+  JOIN moments s ON s.entity_id = m.entity_id AND s.ws = m.ws AND s.pos > m.pos AND s.t - m.t <= {gap_us}
+  WHERE NOT list_contains(m.p, s.step)
+),
+k{k} AS MATERIALIZED (SELECT p, count(DISTINCT (entity_id, ws)) AS frequency FROM m{k} GROUP BY p HAVING frequency >= (SELECT need FROM least))""")
+    return ",".join(parts)
+
+
+# Routines whose steps follow each other within an hour, support 0.005. A level keeps every place
+# where a pattern can end, since a later one may be the one that the next step is close to.
+GAP_LIMITED_ROUTINES_SQL = f"""
+WITH {_CONTEXTS}, {_routine_items(_ROOM_ACT)},
+moments AS MATERIALIZED (
+  SELECT entity_id, {_WINDOW} AS ws, epoch_us(time) AS t, array_to_string(items, ',') AS step,
+         row_number() OVER (PARTITION BY entity_id, {_WINDOW} ORDER BY time, context_id, items) AS pos
+  FROM itemsets
+),
+least AS MATERIALIZED (SELECT ceil(count(DISTINCT (entity_id, ws)) * 0.005::DOUBLE) AS need FROM moments),
+{_gap_levels(6, 3_600_000_000)}
+SELECT [[x] FOR x IN p] AS pattern, frequency FROM k6
+"""

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
+import random
 from collections import Counter, defaultdict
 
 import pytest
 
-from habitus.operators.habits import habit_adherence, mine_entity_patterns
+from habitus.operators.gap_limited import mine_gap_limited
+from habitus.operators.habits import closed_patterns, habit_adherence, mine_entity_patterns
 from habitus.operators.prediction import following_steps, predict_next_steps, train_next_steps
-from habitus.plans.mining_jobs import contexts_from_log, predict_next_step_job
+from habitus.operators.sequences import DAY_MS
+from habitus.plans.mining_jobs import contexts_from_log, daily_routines_job, gap_limited_routines_job, predict_next_step_job
 from habitus.plans.routines import routine_sequences
 
 
@@ -57,3 +61,46 @@ def test_a_prediction_uses_earlier_steps_only(spark):
     for day, want in [("xyz", "yz"), ("xqq", "y-"), ("w", ""), ("wxyw", "xyz")]:
         found = predict_next_steps(steps_of([("b", 20, day)]), model, "-").orderBy("position").collect()
         assert [(r.position, r.prediction) for r in found] == list(enumerate(want, 2)), day
+
+
+def test_closed_habits_equal_comparing_all_pairs(spark, data_dir):
+    sequences = routine_sequences(contexts_from_log(spark, str(data_dir / "sf0.001")))
+    habits = mine_entity_patterns(sequences, 0.5, 3).persist()
+    own = defaultdict(list)
+    for r in habits.collect():
+        own[r.entity_id, r.frequency].append(tuple(step for (step,) in r.pattern))
+
+    def inside(short, long):
+        left = iter(long)
+        return len(short) < len(long) and all(step in left for step in short)
+
+    want = {(e, p, n) for (e, n), patterns in own.items() for p in patterns if not any(inside(p, q) for q in patterns)}
+    closed = closed_patterns(habits)
+    got = {(r.entity_id, tuple(step for (step,) in r.pattern), r.frequency) for r in closed.collect()}
+    assert got == want and len(got) < habits.count()
+    assert closed.columns == habits.columns and closed_patterns(closed).count() == closed.count()
+
+
+@pytest.mark.parametrize("gap_minutes", [0, 10, 25, 24 * 60])
+def test_gap_limited_routines_equal_trying_every_choice(spark, gap_minutes):
+    rng = random.Random(gap_minutes)
+    start = dt.datetime(2025, 1, 1)
+    days = {(e, d): sorted((rng.randrange(0, 90, 5), i, rng.choice("abcde")) for i in range(9)) for e in "xy" for d in range(6)}
+    rows = [(e, start + dt.timedelta(days=d, minutes=m), i, [s]) for (e, d), steps in days.items() for m, i, s in steps]
+    want: Counter = Counter()
+    for steps in days.values():
+        held = set()
+        for chosen in itertools.combinations(steps, 3):
+            names = tuple(s for *_, s in chosen)
+            if len(set(names)) == 3 and all(b[0] - a[0] <= gap_minutes for a, b in zip(chosen, chosen[1:])):
+                held.add(names)
+        want.update(held)
+    itemsets = spark.createDataFrame(rows, "entity_id string, time timestamp, context_id long, items array<string>")
+    found = mine_gap_limited(itemsets, gap_minutes * 60_000, 0.2, 3).collect()
+    assert {tuple(s for (s,) in r.pattern): r.frequency for r in found} == {p: n for p, n in want.items() if n >= 3}
+
+
+def test_a_gap_of_a_day_gives_the_daily_routines(spark, data_dir):
+    folder = str(data_dir / "sf0.001")
+    rows = lambda df: sorted((r.pattern, r.frequency) for r in df.collect())
+    assert rows(gap_limited_routines_job(spark, folder, DAY_MS, 0.03)) == rows(daily_routines_job(spark, folder))
