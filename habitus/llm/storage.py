@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +14,7 @@ from habitus.session import CHECKPOINT_DIR_KEY, scratch_path
 
 #: Folders that this run has made.
 _made: set[str] = set()
+_recording: ContextVar[list[str] | None] = ContextVar("recording", default=None)
 
 
 def shared_path(spark: SparkSession, name: str) -> str:
@@ -24,9 +28,22 @@ def shared_path(spark: SparkSession, name: str) -> str:
         spark.conf.set(CHECKPOINT_DIR_KEY, tempfile.mkdtemp(prefix="shared-"))
     path = scratch_path(spark, name)
     _made.add(path)
+    if (recording := _recording.get()) is not None:
+        recording.append(path)
     return path
 
 
+@contextmanager
+def recorded() -> Iterator[list[str]]:
+    """Lists the folders that :func:`shared_path` makes inside the block."""
+    paths: list[str] = []
+    token = _recording.set(paths)
+    try:
+        yield paths
+    finally:
+        _recording.reset(token)
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Delete a table that is no longer read. Only folders from :func:`shared_path` of this run can be deleted."""
     if path not in _made:
