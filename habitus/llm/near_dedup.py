@@ -10,8 +10,9 @@ Large groups of copies stay cheap, and no link is lost for it:
 - documents with the same shingle set are one node;
 - a node whose shingles are mostly its own cannot reach the threshold and leaves;
 - each bucket is first compared with one hub only, the node that meets most others;
-- other pairs of a bucket are compared if they are not connected by then and if
-  set sizes, shared shingles, distances to the hub and signatures allow a link.
+- by then most of a bucket is usually connected. Only the nodes outside its
+  largest component are paired with the others, and only compared if set sizes,
+  shared shingles, distances to the hub and signatures allow a link.
 """
 from __future__ import annotations
 
@@ -167,11 +168,13 @@ def _links(placed: DataFrame, texts: DataFrame) -> DataFrame:
     )
     rest = (F.col("common") - F.col("shared")).alias("rest")
     apart = written(apart.select("bucket", "node", "n", "shared", rest, "marks", "bands", "distance", "component"), "apart")
-    first, second = apart.alias("x"), apart.alias("y")
+    parts = apart.groupBy("bucket", "component").agg(F.count("*").alias("size")).groupBy("bucket")
+    main = parts.agg(F.max(F.struct("size", "component"))["component"].alias("main"), F.count("*").alias("parts")).where("parts > 1")
+    first, second = apart.join(main, "bucket").where("component <> main").alias("x"), apart.alias("y")
     possible = (
         (F.col("x.bucket") == F.col("y.bucket"))
-        & (F.col("x.node") < F.col("y.node"))
         & (F.col("x.component") != F.col("y.component"))
+        & ((F.col("y.component") == F.col("x.main")) | (F.col("x.node") < F.col("y.node")))
         # Jaccard distance obeys the triangle inequality.
         & (100 * F.abs(F.col("x.distance") - F.col("y.distance")) <= 100.001 - SIMILARITY)
         # What two sets have in common lies in the hub, or in the rest that other nodes have too.
