@@ -122,12 +122,13 @@ def train_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LAN
     """Learn the languages of ``labelled`` (text, lang) from about ``2 * per_language`` texts of each.
 
     Half of the sample trains the embeddings, the other half calibrates.
-    Rows without a text or a language are not used.
+    Rows without a text or a language are not used. Where no other row is
+    left, the model knows no language and identifies no text.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     rows = labelled_sample(usable.select("text", "lang"), 2 * per_language)
     if not rows:
-        raise ValueError("no labelled text to learn from")
+        return LanguageModel((), np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
     languages = tuple(sorted({r["lang"] for r in rows}))
     number = {lang: i for i, lang in enumerate(languages)}
     texts = [
@@ -187,7 +188,7 @@ def identified(docs: DataFrame, model: LanguageModel, text_col: str = "text") ->
         langs, scores = [], []
         for text in texts:
             logits = model.logits(text.as_py() or "")
-            if logits is None:
+            if logits is None or not model.languages:
                 langs.append(UNKNOWN)
                 scores.append(0.0)
             else:

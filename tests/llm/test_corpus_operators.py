@@ -132,6 +132,14 @@ def test_languages_are_told_apart_and_others_rejected(spark, tmp_path):
     assert kept.columns == docs.columns and not {1, 2, 3, 32} & {r.doc_id for r in kept.collect()}
 
 
+def test_without_labels_no_language_is_identified(spark, tmp_path):
+    docs = table(spark, ODD, tmp_path)
+    model = language.document_model(docs)
+    assert {(r.language.lang_pred, r.language.score) for r in language.identified(docs, model).collect()} == {("und", 0.0)}
+    assert language.drop_unidentified(docs, model).count() == 0
+    assert language.drop_unidentified(docs.limit(0), language.document_model(docs.limit(0))).count() == 0
+
+
 def test_url_rules_and_model(spark):
     pages = [
         (1, "https://WWW.Example.com/en/a?b#c"), (2, "http://a.example.com/en/"), (3, "http://x.net/fr/1"), (4, "no address"),
