@@ -4,12 +4,15 @@ The index maps the 64-bit hash of a normalised text to the document that
 represents it. Its directory starts as one bucket of all keys and doubles
 where a bucket holds more keys than its capacity, so buckets are key ranges of
 bounded size. One task owns a range: it chains the different texts that share
-a key. Texts are told apart by their bytes, never by the hash alone.
+a key. A document finds its group by bucket and key, then by its text in the
+chain. Texts are told apart by their bytes, never by the short hash alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from habitus.llm.storage import table, with_row_numbers, written
@@ -51,13 +54,20 @@ def directory(keys: DataFrame, capacity: int, max_depth: int) -> DataFrame:
     )
 
 
-def build_index(texts: DataFrame, capacity: int = BUCKET_CAPACITY, max_depth: int = MAX_DEPTH) -> DataFrame:
-    """The index of ``texts`` (key, body, rank), written to the shared folder.
+def with_buckets(keyed: DataFrame, slots: DataFrame, max_depth: int) -> DataFrame:
+    """``keyed`` with the ``bucket`` of each ``key``; the directory has at most ``2 ** max_depth`` small rows, whatever the corpus."""
+    slot = F.shiftrightunsigned("key", 64 - max_depth)
+    return keyed.withColumn("slot", slot).join(F.broadcast(slots), "slot").drop("slot")
+
+
+def build_index(texts: DataFrame, capacity: int = BUCKET_CAPACITY, max_depth: int = MAX_DEPTH) -> tuple[DataFrame, DataFrame]:
+    """The directory and the buckets of ``texts`` (key, body, rank), both written to the shared folder.
 
     Rows with equal bodies form a group, represented by the smallest ``rank``.
     Copies are combined before the shuffle, so a text that fills a third of the
-    corpus costs one row per task. Returns (bucket, key, chain, sha256, head,
-    group_size): ``chain`` counts different texts under one key from 0.
+    corpus costs one row per task. Buckets hold (bucket, key, chain), where
+    ``chain`` lists the groups whose texts share the key: sha256, head and
+    group_size. With 64-bit keys hardly any chain has a second link.
     """
     groups = written(
         texts.groupBy("key", "body")
@@ -65,44 +75,50 @@ def build_index(texts: DataFrame, capacity: int = BUCKET_CAPACITY, max_depth: in
         .select("key", F.sha2("body", 256).alias("sha256"), "head", "group_size"),
         "text-groups",
     )
-    # The directory has at most 2 ** max_depth small rows, whatever the corpus.
-    slots = F.broadcast(directory(groups.select("key").distinct(), capacity, max_depth))
-    placed = groups.withColumn("slot", F.shiftrightunsigned("key", 64 - max_depth)).join(slots, "slot")
-    chained = placed.repartitionByRange("bucket", "key").withColumn(
-        "chain", F.row_number().over(Window.partitionBy("bucket", "key").orderBy("sha256")) - 1
-    )
-    return written(chained.select("bucket", "key", "chain", "sha256", "head", "group_size"), "text-index")
-
-
-def with_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    slots = written(directory(groups.select("key").distinct(), capacity, max_depth), "text-directory")
+    owned = with_buckets(groups, slots, max_depth).repartitionByRange("bucket", "key")
+    chain = F.sort_array(F.collect_list(F.struct("sha256", "head", "group_size")))
+    return slots, written(owned.groupBy("bucket", "key").agg(chain.alias("chain")), "text-index")
+
+
+def with_groups(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    key_of: Callable[[Column], Column] = F.xxhash64,
+    capacity: int = BUCKET_CAPACITY,
+    max_depth: int = MAX_DEPTH,
+) -> DataFrame:
     """``docs`` as ``doc``, with the group of each document as one struct column ``copies``.
 
     Of equal texts the row with the most characters stays, then the smallest
     id, then the first row: repeated rows leave one. A null id loses to any
     other. ``copies`` holds keep_id, group_size, kept and text_sha256 (of the
-    normalised text). An empty table gives an empty result.
+    normalised text). An empty table gives an empty result. ``key_of`` makes
+    the 64-bit key of a text; a poor one costs time, not right groups.
     """
     rows = with_row_numbers(docs)
     text, row_id = F.col("doc")[text_col], F.col("doc")[id_col]
-    body = normalised(text)
     rank = F.struct(
         (-F.length(F.coalesce(text, F.lit("")))).alias("shortness"),
         row_id.isNull().alias("no_id"),
         row_id.alias("id"),
         "row",
     )
-    texts = rows.select(body.alias("body"), rank.alias("rank")).withColumn("key", F.xxhash64("body"))
-    index = build_index(texts).select(F.struct("key", "sha256").alias("text_key"), "head", "group_size")
-    keyed = rows.select("doc", "row", body.alias("body")).select(
-        "doc", "row", F.struct(F.xxhash64("body").alias("key"), F.sha2("body", 256).alias("sha256")).alias("text_key")
+    texts = rows.select(normalised(text).alias("body"), rank.alias("rank")).withColumn("key", key_of(F.col("body")))
+    slots, buckets = build_index(texts, capacity, max_depth)
+    keyed = rows.select("doc", "row", normalised(text).alias("body")).select(
+        "doc", "row", key_of(F.col("body")).alias("key"), F.sha2("body", 256).alias("text_sha256")
     )
+    looked_up = with_buckets(keyed, slots, max_depth).join(buckets, ["bucket", "key"])
+    link = F.filter("chain", lambda group: group["sha256"] == F.col("text_sha256"))[0]
     copies = F.struct(
-        F.col("head.id").alias("keep_id"),
-        F.col("group_size"),
-        (F.col("row") == F.col("head.row")).alias("kept"),
-        F.col("text_key.sha256").alias("text_sha256"),
+        F.col("link.head.id").alias("keep_id"),
+        F.col("link.group_size").alias("group_size"),
+        (F.col("row") == F.col("link.head.row")).alias("kept"),
+        "text_sha256",
     )
-    return keyed.join(index, "text_key").select("doc", copies.alias("copies"))
+    return looked_up.select("doc", "row", "text_sha256", link.alias("link")).select("doc", copies.alias("copies"))
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

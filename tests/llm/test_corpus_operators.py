@@ -42,6 +42,20 @@ def test_exact_copies_differ_in_white_space_only(spark, tmp_path):
     assert by_text[hashlib.sha256(b"Abc").hexdigest()].group_size == 3
 
 
+@pytest.mark.parametrize("key_of", [F.xxhash64, lambda body: F.shiftleft(F.length(body).cast("long"), 58)], ids=["hash", "colliding"])
+def test_exact_copies_equal_a_plain_grouping(spark, tmp_path, key_of):
+    """Also where many different texts share a key and only the chain tells them apart."""
+    draw = random.Random(5)
+    texts = [*ODD, *((100 + i, "".join(draw.choices("abc \n\t", k=draw.randint(0, 7)))) for i in range(300))]
+    groups: dict[str, list] = {}
+    for i, t in texts:
+        groups.setdefault(re.sub(r"[\x20\x09-\x0D]", "", t or ""), []).append((-len(t or ""), i is None, i))
+    expected = {hashlib.sha256(body.encode()).hexdigest(): (min(g)[2], len(g)) for body, g in groups.items()}
+    found = exact_dedup.with_groups(table(spark, texts, tmp_path), key_of=key_of, capacity=4, max_depth=6).select("copies.*").collect()
+    assert len(found) == len(texts) and sum(r.kept for r in found) == len(groups)
+    assert {r.text_sha256: (r.keep_id, r.group_size) for r in found} == expected
+
+
 def test_directory_splits_only_overfull_buckets(spark):
     keys = spark.range(0, 64).selectExpr("shiftleft(id, 57) AS key").union(spark.range(0, 40).selectExpr("id AS key"))
     slots = exact_dedup.directory(keys, capacity=8, max_depth=8).collect()
