@@ -26,6 +26,7 @@ from habitus.operators.contexts import (
 )
 from habitus.operators.gap_limited import mine_gap_limited
 from habitus.operators.habits import closed_patterns, habit_adherence, mine_entity_patterns
+from habitus.operators.intervals import attribute_intervals
 from habitus.operators.patterns import (
     approx_item_support,
     entity_pattern_days,
@@ -37,6 +38,7 @@ from habitus.operators.patterns import (
     top_patterns,
 )
 from habitus.operators.prediction import following_steps, predict_next_steps, train_next_steps
+from habitus.operators.rules import sequence_rules
 from habitus.operators.sequences import DAY_MS, HOUR_MS, build_sequences, fuse_itemsets, session_sequences
 from habitus.plans.routines import (
     ROUTINE_STEPS,
@@ -326,6 +328,18 @@ def predict_next_step_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return predict_next_steps(held_out, train_next_steps(past), usual.step if usual else "")
 
 
+def routine_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days with these steps in this order usually go on to that step, and how reliably."""
+    return sequence_rules(materialize(routine_sequences(contexts_from_log(spark, tables_dir))))
+
+
+def attribute_intervals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From when to when each attribute of an entity held which value, stored as a table."""
+    path = scratch_path(spark, "attribute-intervals")
+    attribute_intervals(read_table(spark, tables_dir, "context_log")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def late_arrivals(records: DataFrame, cut_off=HISTORY_CUT_OFF) -> DataFrame:
     """Records observed before ``cut_off`` but uploaded at or after it, once per context id."""
     t = timestamp_literal(cut_off)

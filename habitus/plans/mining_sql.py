@@ -90,7 +90,9 @@ threshold AS MATERIALIZED (
 )"""
 
 
-def _levels(n: int) -> str:
+def _levels(n: int, repeats: bool = False) -> str:
+    """Frequent patterns of 1 to ``n`` steps; with ``repeats`` a step may occur again."""
+    new_step = "TRUE" if repeats else "NOT list_contains(l.p, s.step)"
     parts = [
         """
 l1 AS MATERIALIZED (SELECT entity_id, ws, [step] AS p, min(pos) AS e FROM steps GROUP BY ALL),
@@ -103,7 +105,7 @@ l{k} AS MATERIALIZED (
   SELECT l.entity_id, l.ws, list_append(l.p, s.step) AS p, min(s.pos) AS e
   FROM l{k - 1} l SEMI JOIN f{k - 1} f ON l.p = f.p
   JOIN steps s ON s.entity_id = l.entity_id AND s.ws = l.ws AND s.pos > l.e
-  WHERE NOT list_contains(l.p, s.step)
+  WHERE {new_step}
   GROUP BY ALL
 ),
 f{k} AS MATERIALIZED (SELECT p FROM l{k} GROUP BY p HAVING count(*) >= (SELECT t FROM threshold))"""
@@ -390,3 +392,36 @@ least AS MATERIALIZED (SELECT ceil(count(DISTINCT (entity_id, ws)) * 0.005::DOUB
 {_gap_levels(6, 3_600_000_000)}
 SELECT [[x] FOR x IN p] AS pattern, frequency FROM k6
 """
+
+_RULE_COUNTS = " UNION ALL ".join(f"SELECT p, count(*) AS n FROM l{k} SEMI JOIN f{k} USING (p) GROUP BY p" for k in range(1, 5))
+
+ROUTINE_RULES_SQL = f"""
+WITH {_CONTEXTS}, {_routine_items(_ROOM_ACT)}, {_routine_steps()}, {_levels(4, repeats=True)},
+counts AS MATERIALIZED ({_RULE_COUNTS}),
+days AS (SELECT count(DISTINCT (entity_id, ws)) AS n FROM steps)
+SELECT a.p AS antecedent, c.p[1] AS consequent, r.n AS frequency, r.n / a.n AS confidence,
+       (r.n / a.n) / (c.n / (SELECT n FROM days)) AS lift
+FROM counts r JOIN counts a ON a.p = r.p[:-2] JOIN counts c ON c.p = r.p[-1:]
+WHERE len(r.p) > 1 AND r.n / a.n >= 0.5
+"""
+
+ATTRIBUTE_INTERVALS_SQL = """
+WITH entries AS (
+  SELECT entity_id, observed_at, context_id, 'location.' AS kind, unnest(map_entries(location)) AS e FROM context_log
+  UNION ALL
+  SELECT entity_id, observed_at, context_id, 'situation.', unnest(map_entries(situation)) FROM context_log
+),
+readings AS (
+  SELECT entity_id, kind || e.key AS attribute, observed_at AS time, e.value AS value
+  FROM entries WHERE entity_id IS NOT NULL AND observed_at IS NOT NULL AND e.value IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY entity_id, attribute, observed_at ORDER BY context_id DESC NULLS LAST, e.value DESC) = 1
+),
+marked AS (
+  SELECT *, coalesce(lag(value) OVER w <> value, TRUE) AS changed FROM readings
+  WINDOW w AS (PARTITION BY entity_id, attribute ORDER BY time)
+),
+runs AS (SELECT *, sum(changed::INT) OVER (PARTITION BY entity_id, attribute ORDER BY time) AS run FROM marked)
+SELECT entity_id, attribute, any_value(value) AS value, min(time) AS valid_from,
+       lead(min(time)) OVER (PARTITION BY entity_id, attribute ORDER BY run) AS valid_to, max(time) AS last_seen
+FROM runs GROUP BY entity_id, attribute, run
+"""

@@ -8,12 +8,15 @@ import os
 import random
 
 from habitus import schemas
+from habitus.operators.contexts import compose_contexts
 from habitus.operators.patterns import approx_item_support, item_support
 from habitus.operators.sequences import session_sequences
 from habitus.plans.configured_runs import ContextSources, run_configured_mining
 from habitus.plans.mining_jobs import routine_drift
+from habitus.plans.routines import routine_itemsets
 from habitus.sources.history import HistoryStore, read_history
 from habitus.streaming.imports import import_feed_incrementally
+from habitus.streaming.sequences import stream_sessions
 
 HOUR = dt.timedelta(hours=1)
 STEPS = "entity_id string, time timestamp, context_id long, items array<string>"
@@ -39,6 +42,29 @@ def test_sessions_end_after_a_silence(spark):
     assert {(r.entity_id, r.window_start): r.sequence for r in session_sequences(shuffled).collect()} == want
 
 
+def test_streamed_sessions_equal_those_of_the_whole_table(spark, workdir):
+    """Records arrive out of order, in rounds with a restart before each; some close a silence between earlier ones."""
+    rng = random.Random(8)
+    t, rows = dt.datetime(2024, 3, 1, 20), []
+    for i in range(200):  # made up; contexts at a Door give no step, and some have no time
+        t += rng.choice([HOUR / 2, HOUR, HOUR + dt.timedelta(microseconds=1), 5 * HOUR])
+        room = rng.choice(["Hall", "Kitchen", "Door"])
+        arrived = t + rng.choice([HOUR, 300 * HOUR])
+        rows.append((i, rng.choice("ab"), None, t if i % 20 else None, {"room": room}, None, "u", arrived))
+    rows.sort(key=lambda r: r[-1])
+    end = [(None, None, None, dt.datetime(2026 + n, 1, 1), None, None, "u", dt.datetime(2026 + n, 1, 1)) for n in range(2)]
+    inbox, out = f"{workdir}/inbox", f"{workdir}/sessions"
+    for n, part in enumerate([rows[:60], rows[60:130], rows[130:], end[:1], end[1:]]):
+        spark.createDataFrame(part, schemas.CONTEXT_RECORD).coalesce(1).write.parquet(f"{inbox}/{n}")
+        records = spark.readStream.schema(schemas.CONTEXT_RECORD).option("recursiveFileLookup", "true").parquet(inbox)
+        writer = stream_sessions(records).writeStream.option("checkpointLocation", f"{workdir}/checkpoint")
+        writer.trigger(availableNow=True).start(out, format="parquet").awaitTermination()
+    table = spark.createDataFrame(rows, schemas.CONTEXT_RECORD)
+    whole = session_sequences(routine_itemsets(compose_contexts(table)))
+    want = sorted((r.entity_id, r.window_start, r.sequence) for r in whole.collect())
+    assert sorted((r.entity_id, r.session_start, r.sequence) for r in spark.read.parquet(out).collect()) == want
+
+
 def test_drift_counts_weeks_without_the_routine(spark):
     days = [dt.datetime(2024, 3, d) for d in (3, 4, 5, 12)]  # a Sunday, then two days of the next week, then one of the week after
     sequences = spark.createDataFrame([("e", d, [["a"]]) for d in days] + [("f", days[0], [["b"]])], "entity_id string, window_start timestamp, sequence array<array<string>>")
