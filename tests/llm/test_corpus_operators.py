@@ -237,14 +237,50 @@ def test_phone_numbers_and_keys_of_many_forms_are_replaced(spark, tmp_path):
     assert [found[100 + i] for i in range(len(plain))] == [(text, 0) for text in plain]
 
 
+def test_all_mentions_of_a_person_agree(spark, tmp_path):
+    # Made-up people and addresses.
+    texts = [(1, "Mr John Smith met Dr Jane Roe. Later Mr Smith and Jane left; John Smith paid. Smithson did not."), (2, "Prof. Dr. Roe wrote. Smith is no name here.")]
+    docs = table(spark, texts, tmp_path)
+    found = {r.doc.doc_id: r.doc.text for r in surrogates.without_personal_data(docs, "key").collect()}
+    name = r"([A-Z][a-z]+)"
+    first, last, jane, roe = re.fullmatch(
+        rf"Mr {name} {name} met Dr {name} {name}\. Later Mr \2 and \3 left; \1 \2 paid\. Smithson did not\.", found[1]
+    ).groups()
+    assert len({first, last, jane, roe, "John", "Smith", "Jane", "Roe"}) == 8
+    assert found[2] == f"Prof. Dr. {roe} wrote. Smith is no name here."
+
+
+def test_account_numbers_and_long_addresses(spark, tmp_path):
+    # Made-up account numbers with right checksums, and addresses reserved for documentation.
+    forms = ["DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819", "2001:db8::8a2e:370:7334", "2001:0db8:85a3:0000:0000:8a2e:0370:7334"]
+    texts = [(i, f"Use {form}.") for i, form in enumerate(forms)] + [(9, "std::add at 12:30:45, DE20 and AB12 CDEF")]
+    found = {r.doc.doc_id: r.doc.text for r in surrogates.without_personal_data(table(spark, texts, tmp_path), "key").collect()}
+    assert found[9] == texts[-1][1]
+    for i, form in enumerate(forms):
+        new = found[i][4:-1]
+        assert new != form and [c in " :" for c in new] == [c in " :" for c in form], new
+        if i < 2:
+            compact = new.replace(" ", "")
+            assert new[:2] == form[:2] and int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97 == 1
+
+
+def test_numbers_grow_when_their_length_runs_out(spark):
+    # Made-up numbers.
+    rows = spark.createDataFrame([("phone", "(12) 345-6789"), ("ssn", "123-45-6789"), ("card", "4111111111111111"), ("ip", "10.1.2.3")], "kind string, entity string")
+    rows = rows.withColumn("identity", F.col("entity"))
+    late = {r.kind: r.new for r in rows.select("kind", surrogates.surrogate_of("kind", "entity", "identity", 11, "key").alias("new")).collect()}
+    assert [len(late[k]) for k in ("phone", "ssn", "card")] == [16, 14, 19]
+    assert re.fullmatch(r"fd[0-9a-f]{2}(:[0-9a-f]{4}){7}", late["ip"])
+
+
 def test_short_names_do_not_run_out_of_surrogates(spark):
     # Made-up names.
-    names = ["Mr Yu", "Frau Öz", "Mr Ōe", "Господин Ян", *(f"Mr {first}i" for first in "BCDFGHJKLMNPQRSTVWXYZ"), *(f"Mrs {first}o" for first in "BCDFGHJKL")]
+    names = ["Yu", "Öz", "Ōe", "Ян", *(f"{first}i" for first in "BCDFGHJKLMNPQRSTVWXYZ"), *(f"{first}o" for first in "BCDFGHJKL")]
     found = surrogates.assign_surrogates(spark.createDataFrame([(n,) for n in names], "entity string"), "key").collect()
     assert sorted(r.entity for r in found) == sorted(names)
-    assert len({r.surrogate.split(" ")[1] for r in found} | {n.split(" ")[1] for n in names}) == 2 * len(names)
+    assert len({r.surrogate for r in found} | set(names)) == 2 * len(names)
     for r in found:
-        assert re.fullmatch(rf"{r.entity.split(' ')[0]} [^\W\d_]+{r.entity[-1]}", r.surrogate) and r.surrogate.istitle()
+        assert re.fullmatch(rf"[^\W\d_]+{r.entity[-1]}", r.surrogate) and r.surrogate.istitle()
 
 
 def test_site_evidence_shrinks_small_sites(spark):
