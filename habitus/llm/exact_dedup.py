@@ -110,15 +110,11 @@ def with_groups(
     keyed = rows.select("doc", "row", normalised(text).alias("body")).select(
         "doc", "row", key_of(F.col("body")).alias("key"), F.sha2("body", 256).alias("text_sha256")
     )
-    looked_up = with_buckets(keyed, slots, max_depth).join(buckets, ["bucket", "key"])
-    link = F.filter("chain", lambda group: group["sha256"] == F.col("text_sha256"))[0]
+    links = buckets.select("bucket", "key", F.inline("chain")).withColumnRenamed("sha256", "text_sha256")
     copies = F.struct(
-        F.col("link.head.id").alias("keep_id"),
-        F.col("link.group_size").alias("group_size"),
-        (F.col("row") == F.col("link.head.row")).alias("kept"),
-        "text_sha256",
+        F.col("head.id").alias("keep_id"), "group_size", (F.col("row") == F.col("head.row")).alias("kept"), "text_sha256"
     )
-    return looked_up.select("doc", "row", "text_sha256", link.alias("link")).select("doc", copies.alias("copies"))
+    return with_buckets(keyed, slots, max_depth).join(links, ["bucket", "key", "text_sha256"]).select("doc", copies.alias("copies"))
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
