@@ -12,9 +12,9 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import ArrayType, IntegerType
 
 from habitus.llm.storage import table, with_row_numbers, written
 from habitus.llm.words import lists, run_hashes, utf8, word_hashes
@@ -25,6 +25,10 @@ WINDOW = len(MASKS[0])
 #: Equal words that make an overlap, and what one replaced word in it costs.
 MIN_WORDS = 12
 MISMATCH = 3
+#: Equal words below which an overlap, then with a short item, is no sign of copying.
+LEAST_WORDS = 8
+#: Benchmark items compared with a text in one go.
+ITEMS_AT_ONCE = 500
 #: Bits of the filter that keeps most seeds of clean texts out of the join.
 FILTER_BITS = 24
 
@@ -106,14 +110,16 @@ def overlap(text: np.ndarray, item: np.ndarray, diagonal: int) -> int:
     return int(same[first:last].sum())
 
 
-@F.arrow_udf(IntegerType())
-def _overlaps(texts: pa.Array, items: pa.Array, diagonals: pa.Array) -> pa.Array:
-    found, before, words = [], None, None
-    for text, item, diagonal in zip(utf8(texts), utf8(items), diagonals.to_pylist()):
-        if before is None or not np.array_equal(text, before):  # hits of one text follow each other
-            before, words = text, word_hashes(text)
-        found.append(overlap(words, word_hashes(item), diagonal))
-    return pa.array(found, pa.int32())
+@F.arrow_udf(ArrayType(IntegerType()))
+def _overlaps(texts: pa.Array, hits: pa.Array) -> pa.Array:
+    """For every hit of a text, (item_text, diagonals), the equal words of its best overlap."""
+    found = []
+    for text, items in zip(utf8(texts), hits):
+        words = word_hashes(text)
+        item_words = [word_hashes(item) for item in utf8(items.values.field("item_text"))]
+        diagonals = items.values.field("diagonals").to_pylist()
+        found.append(np.array([max(overlap(words, item, d) for d in at) for item, at in zip(item_words, diagonals)], np.int32))
+    return lists(found, pa.int32())
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -123,6 +129,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = M
     its words replaced. An item with fewer words is found when copied whole, be
     it a single word. Of items with the same text the smallest id stands for
     all. Null and empty texts have none.
+
+    The hits of a document are gathered before they meet its text, which then
+    travels once for every ``ITEMS_AT_ONCE`` items.
     """
     items = benchmark.where(F.col("text").isNotNull()).groupBy("text").agg(F.min("item_id").alias("item_id"))
     items = written(items.select("item_id", F.col("text").alias("item_text"), _n_words("text").alias("item_words")), "benchmark-items")
@@ -133,12 +142,15 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = M
         _exploded(near, "row")
         .withColumnRenamed("place", "text_place")
         .join(item_seeds, "seed")
-        .select("row", "item_id", (F.col("text_place") - F.col("place")).alias("diagonal"))
-        .distinct()
+        .groupBy("row", "item_id")
+        .agg(F.collect_set(F.col("text_place") - F.col("place")).alias("diagonals"))
     )
-    pairs = written(hits, "seed-hits").join(items, "item_id").join(docs, "row")
-    checked = pairs.select("row", "item_id", "item_words", _overlaps("text", "item_text", "diagonal").alias("n_words"))
-    return checked.where(F.col("n_words") >= F.least(F.lit(min_words), "item_words")).groupBy("row", "item_id").agg(F.max("n_words").alias("n_words"))
+    part = F.floor((F.row_number().over(Window.partitionBy("row").orderBy("item_id")) - 1) / ITEMS_AT_ONCE)
+    hit = F.struct("item_id", "item_words", "item_text", "diagonals")
+    gathered = written(hits, "seed-hits").join(items, "item_id").withColumn("part", part).groupBy("row", "part").agg(F.collect_list(hit).alias("hits"))
+    checked = gathered.join(docs, "row").select("row", "hits", _overlaps("text", "hits").alias("n_words"))
+    pairs = checked.select("row", F.inline(F.arrays_zip("hits.item_id", "hits.item_words", "n_words")).alias("item_id", "item_words", "n_words"))
+    return pairs.where(F.col("n_words") >= F.least(F.lit(min_words), "item_words")).select("row", "item_id", "n_words")
 
 
 def with_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -153,18 +165,32 @@ def with_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_WO
     return rows.join(written(found, "overlaps").groupBy("row").agg(items), "row", "left").select("doc", "items")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """The documents that overlap no benchmark item, with all their columns."""
-    return with_overlaps(docs, benchmark, min_words).where("items IS NULL").select("doc.*")
+def telling(least_words: int) -> Column:
+    """Those of a document's ``items`` that share at least ``least_words`` words with it; never null."""
+    return F.coalesce(F.filter("items", lambda item: item["n_words"] >= least_words), F.array())
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_WORDS, least_words: int = LEAST_WORDS) -> DataFrame:
+    """The documents without a benchmark passage, with all their columns.
+
+    Items of fewer than ``least_words`` words turn up in clean text by chance
+    and drop no document.
+    """
+    return with_overlaps(docs, benchmark, min_words).where(F.size(telling(least_words)) == 0).select("doc.*")
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document with the benchmark items it holds passages of."""
+    """Every document with the benchmark items it holds passages of.
+
+    Items too short to prove anything are listed apart, in ``short_item_ids``.
+    """
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
-    found = with_overlaps(docs, table(spark, tables_dir, "benchmark"))
+    found = with_overlaps(docs, table(spark, tables_dir, "benchmark")).withColumn("passages", telling(LEAST_WORDS))
+    ids = F.col("items.item_id")
     return found.select(
         "doc.doc_id",
-        F.col("items").isNotNull().alias("contaminated"),
-        F.coalesce(F.array_max("items.n_words"), F.lit(0)).alias("n_words"),
-        F.col("items.item_id").alias("item_ids"),
+        (F.size("passages") > 0).alias("contaminated"),
+        F.coalesce(F.array_max("passages.n_words"), F.lit(0)).alias("n_words"),
+        F.when(F.size("passages") > 0, F.col("passages.item_id")).alias("item_ids"),
+        F.when(F.size("items") > F.size("passages"), F.array_except(ids, F.col("passages.item_id"))).alias("short_item_ids"),
     )

@@ -13,11 +13,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import BinaryType, DoubleType
 
 from habitus.llm.storage import table, written
 from habitus.llm.urls import host_and_path
-from habitus.llm.words import lists, utf8, word_hashes
+from habitus.llm.words import utf8, word_hashes
 
 #: Labelled documents used for training, about.
 TRAINING_ROWS = 20_000
@@ -41,9 +41,9 @@ def text_features(text: np.ndarray) -> np.ndarray:
     return np.r_[np.sqrt(counts / max(1, len(text))), shape]
 
 
-@F.arrow_udf(ArrayType(DoubleType()))
+@F.arrow_udf(BinaryType())
 def _features(texts: pa.Array) -> pa.Array:
-    return lists([text_features(text) for text in utf8(texts)], pa.float64())
+    return pa.array([text_features(text).astype(np.float32).tobytes() for text in utf8(texts)], pa.binary())
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, steps: int = 2000) -> np.ndarray:
@@ -58,7 +58,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, rows: int = TRAINING
     sample = docs.join(F.broadcast(known.where(pick)), "doc_id").select("quality", _features("text").alias("features")).collect()
     if not sample:
         return np.zeros(len(text_features(np.empty(0, np.uint8))))
-    x = np.array([r["features"] for r in sample])
+    x = np.frombuffer(b"".join(r["features"] for r in sample), np.float32).reshape(len(sample), -1).astype(float)
     y = np.array([r["quality"] for r in sample], float)
     weights, moment = np.zeros(x.shape[1]), np.zeros(x.shape[1])
     for _ in range(steps):
@@ -134,26 +134,41 @@ def with_site_evidence(scored: DataFrame) -> DataFrame:
     )
 
 
-def page_sites(pages: DataFrame) -> DataFrame:
+def page_sites(pages: DataFrame, doc_id: Column) -> DataFrame:
     """Host and first path segment of the page that each document was taken from: (doc_id, host, path).
 
-    The last number in a page's path is the document's id. Of several pages of
-    a document the first host in alphabetical order counts.
+    ``doc_id`` says which document a row of ``pages`` (url) belongs to; rows
+    where it is null belong to none. Of several pages of a document the first
+    host in alphabetical order counts.
     """
     host, path = host_and_path("url")
-    split = pages.select(host.alias("host"), path.alias("whole"))
-    doc_id = F.regexp_extract("whole", r"(\d{1,18})\D*$", 1)
-    found = split.where(doc_id != "").select(
-        doc_id.cast("long").alias("doc_id"), F.struct("host", F.regexp_extract("whole", r"^/[^/]*/", 0).alias("path")).alias("site")
-    )
+    site = F.struct(host.alias("host"), F.regexp_extract(path, r"^/[^/]*/", 0).alias("path"))
+    found = pages.select(doc_id.alias("doc_id"), site.alias("site")).where("doc_id IS NOT NULL")
     return found.groupBy("doc_id").agg(F.min("site").alias("site")).select("doc_id", "site.*")
 
 
-def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The quality of every document, from its text and its site; documents without a page use their source as host."""
-    docs = table(spark, tables_dir, "documents").select("doc_id", "text", "source")
-    weights = train_quality_model(docs.select("doc_id", "text"), table(spark, tables_dir, "labels"))
+def last_number(url: str) -> Column:
+    """The last number in the path of a URL, where a site ends the addresses of its pages with their ids; else null."""
+    digits = F.regexp_extract(host_and_path(url)[1], r"(\d{1,18})\D*$", 1)
+    return F.when(digits != "", digits).cast("long")
+
+
+def judged(docs: DataFrame, labels: DataFrame, sites: DataFrame) -> DataFrame:
+    """The quality of ``docs`` (doc_id, text, source) from their texts and ``sites`` (doc_id, host, path).
+
+    ``labels`` (doc_id, quality) train the text classifier. Documents without a
+    site use their source as host, and those without either share one site. A
+    null text is judged as an empty one. Every row gets a score of its own,
+    repeated rows and null ids included; an empty table gives an empty result.
+    """
+    weights = train_quality_model(docs.select("doc_id", "text"), labels)
     scored = written(docs.select("doc_id", "source", _scores("text", weights).alias("text_score")), "text-scores")
-    placed = scored.join(page_sites(table(spark, tables_dir, "pages")), "doc_id", "left")
-    judged = with_site_evidence(placed.withColumn("host", F.coalesce("host", "source")).drop("source"))
-    return judged.select("doc_id", "host", "path", "text_score", "site_score", "quality", (F.col("quality") >= 0.5).alias("keep"))
+    placed = scored.join(sites, "doc_id", "left")
+    found = with_site_evidence(placed.withColumn("host", F.coalesce("host", "source")).drop("source"))
+    return found.select("doc_id", "host", "path", "text_score", "site_score", "quality", (F.col("quality") >= 0.5).alias("keep"))
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality of every document; the addresses in ``pages`` end with the id of the document taken from them."""
+    pages = table(spark, tables_dir, "pages")
+    return judged(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"), page_sites(pages, last_number("url")))

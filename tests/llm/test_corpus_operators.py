@@ -127,6 +127,33 @@ def test_short_benchmark_items_are_found_when_copied_whole(spark, tmp_path):
     assert sorted((r.doc.doc_id, [tuple(i) for i in r["items"]]) for r in found) == [(8, [(8, 8)]), (11, [(11, 11)]), (12, [(12, 12)]), (30, [(3, 3)])]
 
 
+def test_short_benchmark_items_drop_no_document(spark, tmp_path):
+    item = prose(60, 30)
+    texts = [*ODD, (20, " ".join(prose(61, 9) + item)), (21, "plain word here"), (22, " ".join(["word", *item]))]
+    spark.createDataFrame([(1, "word"), (2, " ".join(item))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = table(spark, texts, tmp_path)
+    kept = decontamination.drop_contaminated(docs, spark.read.parquet(str(tmp_path / "benchmark.parquet")))
+    assert sorted(str(r.doc_id) for r in kept.collect()) == sorted(str(i) for i, _ in [*ODD, texts[-2]])
+    found = {r.doc_id: r[1:] for r in decontamination.contaminated_documents(spark, str(tmp_path)).collect()}
+    assert found[20] == (True, 30, [2], None) and found[21] == (False, 0, None, [1]) and found[22] == (True, 30, [2], [1])
+
+
+@pytest.mark.parametrize("at_once", [1, 3, 500])
+def test_overlaps_equal_comparing_every_pair(spark, tmp_path, monkeypatch, at_once):
+    monkeypatch.setattr(decontamination, "ITEMS_AT_ONCE", at_once)
+    items = {n: prose(100 + n, 15 + n) for n in range(8)}
+    picks = random.Random(3)
+    texts = {i: sum((prose(200 + 10 * i + k, 5) + items[k][: picks.randint(8, 40)] for k in picks.sample(range(8), 4)), []) for i in range(12)}
+
+    def longest_run(text: list, item: list) -> int:
+        return max(n for n in range(len(item) + 1) for at in range(len(text)) if text[at : at + n] == item[:n])
+
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    rows = decontamination.with_overlaps(table(spark, [(i, " ".join(t)) for i, t in texts.items()], tmp_path), benchmark).collect()
+    found = {(r.doc.doc_id, i.item_id) for r in rows for i in r["items"] or []}
+    assert found == {(i, n) for i, text in texts.items() for n, item in items.items() if longest_run(text, item) >= 12}
+
+
 def test_copies_of_a_text_enter_the_language_sample_once(spark):
     rows = [("the same text", "en")] * 50 + [("the same text", "de"), ("another text", "en")]
     sample = language.labelled_sample(spark.createDataFrame(rows, "text string, lang string"), 1000)
@@ -292,6 +319,20 @@ def test_site_evidence_shrinks_small_sites(spark):
     assert 0.3 < found[202].quality < 0.7
 
 
+def test_quality_is_learnt_from_labels_and_sites_are_given(spark, tmp_path):
+    good = [(i, " ".join(prose(i, 60))) for i in range(200)]
+    bad = [(1000 + i, f"BUY {i} NOW!!! " * 20) for i in range(200)]
+    docs = table(spark, [*good, *bad, *ODD], tmp_path).withColumn("source", F.lit("crawl"))
+    labels = spark.createDataFrame([(i, int(i < 1000)) for i, _ in good + bad if i % 2] + [(0, None)], "doc_id long, quality int")
+    pages = spark.createDataFrame([("https://a.org/x/1", 12), ("https://b.org/y/2", 12), ("no address", None)], "url string, taken long")
+    rows = quality.judged(docs, labels, quality.page_sites(pages, F.col("taken"))).collect()
+    assert len(rows) == docs.count()
+    assert [(r.host, r.path) for r in rows if r.doc_id == 12] == [("a.org", "/x/")]
+    held_out = [r for r in rows if r.doc_id and r.doc_id > 7 and r.doc_id % 2 == 0]
+    assert sum(r.keep == (r.doc_id < 1000) for r in held_out) >= 0.98 * len(held_out)
+    assert quality.judged(docs.limit(0), labels.limit(0), quality.page_sites(pages.limit(0), F.col("taken"))).count() == 0
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return bpe.Vocabulary.load(bpe.vocabulary_file())
