@@ -17,12 +17,15 @@ from habitus.plans.routines import in_period
 from habitus.plans.tables import read_table
 from habitus.session import scratch_path
 from habitus.sources import feed as feed_source
+from habitus.sources.documents import parse_documents
 from habitus.sources.history import (
     HistoryStore,
     append_history,
     append_quarantine,
+    overwrite_batch,
     read_history,
     replace_history,
+    with_partitions,
     write_documents,
 )
 from habitus.sources.records import read_database, read_records
@@ -113,6 +116,21 @@ def import_database(
     import_records(records, store, import_id, as_of=as_of)
 
 
+def migrate_documents(
+    spark: SparkSession, path: str, store: HistoryStore, import_id: str = "migration-1", source: str = "document_store"
+) -> None:
+    """Move the documents exported to ``path`` into the history, and those that cannot be stored to quarantine.
+
+    A run replaces what an earlier one, finished or not, has stored under
+    ``import_id``, and nothing else. The same documents fall on the same days,
+    so the history ends with one row for each, however often it runs.
+    """
+    documents = parse_documents(spark.read.option("lineSep", "\n").text(path))
+    refused = documents.where("reason IS NOT NULL").select(F.lit(source).alias("source"), F.col("context_id").alias("record_id"), "reason")
+    append_quarantine(refused, store, import_id, mode="overwrite")
+    overwrite_batch(with_partitions(documents.where("reason IS NULL"), import_id), store)
+
+
 def replace_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Import everything, then replace the whole store with November 2025's contexts."""
     store = HistoryStore(scratch_path(spark, "history"))

@@ -19,6 +19,12 @@ COMPACTED_HISTORY_SQL = f"SELECT DISTINCT ON (context_id) *, {_DAY} AS day, 'a'
 
 WITHOUT_HUB_SQL = f"SELECT * FROM ({IMPORTED_CONTEXTS_SQL}) WHERE entity.id <> 'hub-5e2a91c07d3b'"
 
+MIGRATED_DOCUMENTS_SQL = f"""
+SELECT *, {_DAY} AS day, 'migration-1' AS import_id FROM (
+  SELECT DISTINCT ON (context_id) c.* REPLACE (date_trunc('second', uploaded_at) AS time)
+  FROM ({COMPOSED_CONTEXTS_SQL}) c JOIN (SELECT DISTINCT context_id, uploaded_at FROM context_log) USING (context_id))
+"""
+
 _ZONED = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
 _LOCAL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
 
