@@ -40,6 +40,7 @@ from habitus.operators.patterns import (
 from habitus.operators.prediction import following_steps, predict_next_steps, train_next_steps
 from habitus.operators.rules import sequence_rules
 from habitus.operators.sequences import DAY_MS, HOUR_MS, build_sequences, fuse_itemsets, session_sequences
+from habitus.operators.similarity import entity_profiles, similar_entities
 from habitus.plans.routines import (
     ROUTINE_STEPS,
     ROUTINE_SUPPORT,
@@ -333,6 +334,11 @@ def routine_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sequence_rules(materialize(routine_sequences(contexts_from_log(spark, tables_dir))))
 
 
+def similar_entities_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each entity the five others whose daily habits are most alike, to start from when an entity is new."""
+    return similar_entities(entity_profiles(routine_sequences(contexts_from_log(spark, tables_dir))))
+
+
 def attribute_intervals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """From when to when each attribute of an entity held which value, stored as a table."""
     path = scratch_path(spark, "attribute-intervals")
