@@ -7,9 +7,10 @@ import itertools
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
-from habitus.operators.gap_limited import mine_gap_limited
+from habitus.operators.gap_limited import _Timeline, mine_gap_limited
 from habitus.operators.habits import closed_patterns, habit_adherence, mine_entity_patterns
 from habitus.operators.prediction import following_steps, predict_next_steps, train_next_steps
 from habitus.operators.sequences import DAY_MS
@@ -104,3 +105,11 @@ def test_a_gap_of_a_day_gives_the_daily_routines(spark, data_dir):
     folder = str(data_dir / "sf0.001")
     rows = lambda df: sorted((r.pattern, r.frequency) for r in df.collect())
     assert rows(gap_limited_routines_job(spark, folder, DAY_MS, 0.03)) == rows(daily_routines_job(spark, folder))
+
+
+def test_a_busy_day_is_read_once_for_each_pattern():
+    day = 5000
+    steps, at = np.arange(day) % 10, np.arange(day) * 1000
+    timeline = _Timeline(np.array([day]), steps, at, max_gap=3_600_000)
+    looked_at = sum(len(places) for _, places in timeline.following(timeline.runs(steps, np.arange(day))))
+    assert looked_at < 10 * day
