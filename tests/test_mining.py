@@ -15,6 +15,7 @@ from habitus.operators.contexts import compose_contexts
 from habitus.operators.habits import mine_entity_patterns
 from habitus.operators.pattern_history import frequency_changes, pattern_timeline, snapshot_patterns
 from habitus.operators.patterns import match_patterns, mine_patterns, top_patterns
+from habitus.plans.mining_jobs import stored_routines
 from habitus.plans.routines import mine_daily_routines, routine_itemsets, routine_sequences
 
 
@@ -178,3 +179,12 @@ def test_entity_habits_do_not_depend_on_other_entities(spark):
     alone = mine_entity_patterns(spark.createDataFrame(base, schema), 0.5, 3)
     mixed = mine_entity_patterns(spark.createDataFrame(base + other, schema), 0.5, 3).where(F.col("entity_id") == "e")
     assert _patterns(alone) == _patterns(mixed)
+
+
+def test_the_size_of_the_routines_is_known_before_they_are_matched(spark):
+    day = [[step] for step in "abcdef"]
+    sequences = spark.createDataFrame([("e", day)], "entity_id string, sequence array<array<string>>")
+    routines = stored_routines(sequences)
+    assert [row.pattern for row in routines.collect()] == [day]
+    size = routines._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert size < 100_000
