@@ -1,31 +1,175 @@
 """Per-entity habits: step patterns frequent within one entity's own sequences.
 
-PrefixSpan applies one threshold to all sequences, while a habit is
-frequent relative to its own entity's number of days. This miner is a
-level-wise (Apriori-style) search on DataFrames instead: each level holds,
-per sequence and pattern, the earliest position where the pattern ends.
-A pattern is extended only by steps that are frequent for the entity, and
-only the next occurrence after that earliest end is looked up, so each
-level's rows are genuine occurrences of candidate patterns, never pairs
-of steps. All joins key on the sequence, so a busy entity spreads over its
-many day sequences.
+PrefixSpan applies one threshold to all sequences, while a habit is frequent
+relative to its own entity's number of days. A pattern is therefore counted per
+entity, from two places in each day: where the pattern without its last step
+ends at the earliest, and where the last step occurs for the last time. No pair
+of steps and no occurrence of a pattern becomes a row.
+
+An entity's patterns are dealt into groups by their first step. A group needs
+few steps of a day, however long the day is (see :func:`_needed`), so a busy
+entity spreads over tasks and its groups stay small. Steps are compared by
+64-bit hashes.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from habitus.functions.columns import contains_pattern
 from habitus.session import materialize
 
+#: First steps that share a group.
+FIRST_STEPS = 16
+#: Comparisons made at a time.
+CELLS = 4_000_000
 
-def _frequent(occurrences: DataFrame, needs: DataFrame) -> DataFrame:
-    counts = occurrences.groupBy("entity_id", "pattern").agg(F.count(F.lit(1)).alias("frequency"))
-    return counts.join(needs, "entity_id").where(F.col("frequency") >= F.col("need")).select(
-        "entity_id", "pattern", F.col("frequency").cast("long").alias("frequency"), "sequences"
-    )
+
+class _Days:
+    """The steps of several days, as numbers, to look up where a step comes next."""
+
+    def __init__(self, days: list[np.ndarray], known: int):
+        sizes = np.array([len(day) for day in days])
+        flat = np.concatenate(days).astype(np.int64)
+        self.never = len(flat) + 1
+        self.stops = np.cumsum(sizes)
+        self.before = self.stops - sizes - 1
+        places = np.arange(len(flat))
+        self.places = np.append(np.sort(flat * self.never + places), np.iinfo(np.int64).max)
+        #: Last place of each known step in each day, -1 without one.
+        self.last = np.full((known, len(days)), -1)
+        self.last[flat, np.repeat(np.arange(len(days)), sizes)] = places
+
+    def after(self, ends: np.ndarray, steps: np.ndarray) -> np.ndarray:
+        """The first places of ``steps`` behind ``ends``, which has a column per day; ``never`` where there is none."""
+        start = steps[:, None] * self.never
+        found = self.places[np.searchsorted(self.places, start + ends, side="right")] - start
+        return np.where(found < self.stops, found, self.never)
+
+
+def _needed(day: np.ndarray, firsts: np.ndarray, known: int, longest: int) -> np.ndarray:
+    """The steps of a day that decide which patterns of up to ``longest`` steps it contains, if they begin with ``firsts``.
+
+    These are the earliest ends of all such patterns but the longest, and every step's last occurrence.
+    """
+    steps = _Days([day], known)
+    ends = steps.after(np.full((len(firsts), 1), -1), firsts)
+    needed = [steps.last.ravel(), ends.ravel()]
+    for _ in range(longest - 2):
+        ends = np.unique(ends[ends < steps.never])
+        ends = steps.after(np.repeat(ends, known)[:, None], np.tile(np.arange(known), len(ends)))
+        needed.append(ends.ravel())
+    places = np.unique(np.concatenate(needed))
+    return day[places[(places >= 0) & (places < len(day))]]
+
+
+def _lists(column: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
+    """The values of all lists, and where each list starts among them."""
+    starts = column.offsets.to_numpy()
+    return column.flatten(), starts - starts[0]
+
+
+def _list_array(lists: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
+    starts = np.cumsum([0, *map(len, lists)])
+    return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(np.concatenate(lists), kind))
+
+
+def _dealt(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each day once for every group of its entity, with its known steps numbered and reduced to what the group needs."""
+    for batch in batches:
+        (steps, at), (codes, known_at) = _lists(batch["steps"]), _lists(batch["known"])
+        steps, codes = steps.to_numpy(), codes.to_numpy()
+        rows, groups, days = [], [], []
+        for row, longest in enumerate(batch["longest"].to_numpy()):
+            known = codes[known_at[row] : known_at[row + 1]]
+            day = steps[at[row] : at[row + 1]]
+            number = np.minimum(np.searchsorted(known, day), len(known) - 1)
+            day = number[known[number] == day]
+            parts = -(-len(known) // FIRST_STEPS)
+            for part in range(parts):
+                rows.append(row)
+                groups.append(part)
+                short = parts == 1 and len(day) <= 4 * FIRST_STEPS
+                days.append(day if short else _needed(day, np.arange(part, len(known), parts), len(known), longest))
+        if rows:
+            dealt = {name: batch[name].take(pa.array(rows)) for name in ("entity_id", "window_start")}
+            yield pa.RecordBatch.from_pydict({**dealt, "part": pa.array(groups, pa.int32()), "steps": _list_array(days, pa.int32())})
+
+
+def _longer(days: _Days, patterns: np.ndarray, ends: np.ndarray, need: int, more: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """What continues ``patterns`` by up to ``more`` steps on at least ``need`` days, with the numbers of days."""
+    at_once = max(1, CELLS // days.last.size)
+    for i in range(0, len(patterns), at_once):
+        here = ends[i : i + at_once]
+        counts = np.count_nonzero(days.last > here[:, None, :], axis=2)
+        pattern, step = np.nonzero(counts >= need)
+        if len(pattern):
+            found = np.column_stack([patterns[i + pattern], step])
+            yield found, counts[pattern, step]
+            if more > 1:
+                yield from _longer(days, found, days.after(here[pattern], step), need, more - 1)
+
+
+def _mined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The habits of each group of days."""
+    for batch in batches:
+        steps, steps_at = _lists(batch["known_steps"])
+        days, days_at = _lists(batch["days"])
+        flat, at = _lists(days)
+        flat = flat.to_numpy()
+        needs, parts, longest = (batch[name].to_numpy() for name in ("need", "part", "longest"))
+        rows, patterns, counts, held = [], [], [], 0
+
+        def habits() -> pa.RecordBatch:
+            owner = pa.array(np.repeat(rows, [len(c) for c in counts]))
+            sizes = np.concatenate([np.full(len(p), p.shape[1]) for p in patterns])
+            taken = steps.take(pa.array(np.concatenate([p.ravel() for p in patterns])))
+            pattern = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), taken)
+            frequency = pa.array(np.concatenate(counts), pa.int64())
+            return pa.RecordBatch.from_pydict(
+                {"entity_id": batch["entity_id"].take(owner), "pattern": pattern, "frequency": frequency, "sequences": batch["sequences"].take(owner)}
+            )
+
+        for row in range(len(batch)):
+            known = steps_at[row + 1] - steps_at[row]
+            own = _Days([flat[at[d] : at[d + 1]] for d in range(days_at[row], days_at[row + 1])], known)
+            need = max(1, needs[row])
+            firsts = np.arange(parts[row], known, -(-known // FIRST_STEPS))
+            ends = own.after(np.tile(own.before, (len(firsts), 1)), firsts)
+            single = [(firsts[:, None], np.count_nonzero(ends < own.never, axis=1))]
+            for levels in (single, _longer(own, firsts[:, None], ends, need, longest[row] - 1) if longest[row] > 1 else ()):
+                for found, count in levels:
+                    rows.append(row)
+                    patterns.append(found + steps_at[row])
+                    counts.append(count)
+                    held += len(count)
+                    if held >= 100_000:
+                        yield habits()
+                        rows, patterns, counts, held = [], [], [], 0
+        if rows:
+            yield habits()
+
+
+def _code(step: Column) -> Column:
+    return F.xxhash64(step, F.size(step))
+
+
+def _groups(sequences: DataFrame, own: DataFrame) -> DataFrame:
+    """The days of each group of patterns: entity_id, part, days and their ``windows``.
+
+    ``own`` holds, per entity, the codes of the steps that matter in ascending
+    order (known) and the length of the longest pattern (longest).
+    """
+    days = sequences.select("entity_id", "window_start", F.transform("sequence", _code).alias("steps"))
+    kinds = f"entity_id {sequences.schema['entity_id'].dataType.simpleString()}, window_start timestamp, part int, steps array<int>"
+    dealt = days.join(own.select("entity_id", "known", "longest"), "entity_id").mapInArrow(_dealt, kinds)
+    collected = dealt.groupBy("entity_id", "part").agg(F.collect_list(F.struct("window_start", "steps")).alias("all"))
+    return collected.select("entity_id", "part", F.col("all.steps").alias("days"), F.col("all.window_start").alias("windows"))
 
 
 def mine_entity_patterns(sequences: DataFrame, min_share: float = 0.5, max_steps: int = 3) -> DataFrame:
@@ -37,47 +181,23 @@ def mine_entity_patterns(sequences: DataFrame, min_share: float = 0.5, max_steps
     """
     if max_steps < 1:
         raise ValueError("max_steps must be at least 1")
-    key = ["entity_id", "window_start"]
-    seqs = sequences.select(*key, "sequence")
-    needs = seqs.groupBy("entity_id").agg(F.count(F.lit(1)).alias("sequences")).select(
-        "entity_id",
-        F.col("sequences").cast("long").alias("sequences"),
-        F.ceil(F.col("sequences") * F.lit(float(min_share))).cast("long").alias("need"),
-    )
-    steps = seqs.select(*key, F.posexplode("sequence").alias("pos", "step"))
-    positions = materialize(
-        steps.groupBy(*key, "step").agg(F.sort_array(F.collect_list("pos")).alias("positions"))
-    )
-    occurrences = positions.select(
-        *key, F.array("step").alias("pattern"), F.element_at("positions", 1).alias("end")
-    )
-    level = materialize(_frequent(occurrences, needs))
-    found = [level]
-    frequent_steps = level.select("entity_id", F.element_at("pattern", 1).alias("step"))
-    extendable = positions.join(frequent_steps, ["entity_id", "step"], "left_semi")
-    held = None
-    for _ in range(2, max_steps + 1):
-        alive = occurrences.join(level.select("entity_id", "pattern"), ["entity_id", "pattern"], "left_semi")
-        extended = alive.join(extendable, key).select(
-            *key,
-            F.concat("pattern", F.array("step")).alias("pattern"),
-            F.try_element_at(F.filter("positions", lambda p: p > F.col("end")), F.lit(1)).alias("end"),
+    needs = sequences.groupBy("entity_id").agg(F.count(F.lit(1)).cast("long").alias("sequences"))
+    needs = needs.withColumn("need", F.ceil(F.col("sequences") * F.lit(float(min_share))).cast("long"))
+    codes = sequences.select("entity_id", "sequence", F.transform("sequence", _code).alias("codes"))
+    first_of = lambda code: F.struct(code.alias("code"), F.element_at("sequence", F.array_position("codes", code).cast("int")).alias("step"))
+    held = codes.select("entity_id", F.explode(F.transform(F.array_distinct("codes"), first_of)).alias("s"))
+    counts = held.groupBy("entity_id", "s.code").agg(F.count(F.lit(1)).alias("days"), F.first("s.step").alias("step"))
+    frequent = counts.join(needs, "entity_id").where(F.col("days") >= F.col("need"))
+    steps = F.sort_array(F.collect_list(F.struct("code", "step")))
+    own = frequent.groupBy("entity_id", "need", "sequences").agg(steps.alias("own"))
+    own = materialize(
+        own.select(
+            "entity_id", "need", "sequences", F.lit(max_steps).alias("longest"), F.col("own.code").alias("known"), F.col("own.step").alias("known_steps")
         )
-        # Each level's occurrences are read twice (counted here, extended in
-        # the next level), so they are kept until the next level is counted;
-        # the counted levels themselves are checkpointed.
-        occurrences = extended.where(F.col("end").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
-        level = materialize(_frequent(occurrences, needs))
-        if held is not None:
-            held.unpersist()
-        held = occurrences
-        found.append(level)
-    if held is not None:
-        held.unpersist()
-    result = found[0]
-    for more in found[1:]:
-        result = result.unionByName(more)
-    return result
+    )
+    step = sequences.schema["sequence"].dataType.simpleString()
+    kinds = f"entity_id {sequences.schema['entity_id'].dataType.simpleString()}, pattern {step}, frequency long, sequences long"
+    return materialize(_groups(sequences, own).drop("windows").join(own.drop("known"), "entity_id").mapInArrow(_mined, kinds))
 
 
 def habit_adherence(sequences: DataFrame, habits: DataFrame) -> DataFrame:

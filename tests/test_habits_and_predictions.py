@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from habitus.operators.gap_limited import _Timeline, mine_gap_limited
-from habitus.operators.habits import closed_patterns, habit_adherence, mine_entity_patterns
+from habitus.operators.habits import _needed, closed_patterns, habit_adherence, mine_entity_patterns
 from habitus.operators.prediction import following_steps, predict_next_steps, train_next_steps
 from habitus.operators.sequences import DAY_MS
 from habitus.plans.mining_jobs import contexts_from_log, daily_routines_job, gap_limited_routines_job, predict_next_step_job
@@ -32,6 +32,35 @@ def test_kept_habits_add_up_to_their_frequencies(spark, data_dir, tables):
     assert got == want
 
 
+def _busy_days(kinds: int, days: int, steps: int) -> list[list[int]]:
+    """Days made up for the tests, with a few steps that are much more common than others."""
+    rng = np.random.default_rng(3)
+    return [(kinds * rng.random(steps) ** 3).astype(int).tolist() for _ in range(days)]
+
+
+def test_habits_of_a_busy_entity_equal_counting_every_pattern(spark):
+    days = _busy_days(40, 4, 150)
+    held = []
+    for day in days:
+        ends = {(a,): i for i, a in reversed(list(enumerate(day)))}
+        for _ in range(2):
+            ends |= {(*p, a): i for p, end in ends.items() for i, a in reversed(list(enumerate(day))) if i > end}
+        held.append(set(ends))
+    counts = Counter(p for patterns in held for p in patterns)
+    habits = {p for p, n in counts.items() if n >= 2}
+    rows = [("hub", dt.datetime(2025, 1, d + 1), [[str(s)] for s in day]) for d, day in enumerate(days)]
+    sequences = spark.createDataFrame(rows, "entity_id string, window_start timestamp, sequence array<array<string>>")
+    found = mine_entity_patterns(sequences, 0.5, 3)
+    assert {tuple(int(s[0]) for s in r.pattern): r.frequency for r in found.collect()} == {p: counts[p] for p in habits}
+
+
+def test_long_days_are_reduced_to_a_size_that_does_not_grow_with_them():
+    firsts = np.arange(4)
+    for steps in (2_000, 50_000):
+        day = np.array(_busy_days(40, 1, steps)[0])
+        assert len(_needed(day, firsts, 40, 3)) <= 40 + 4 + 4 * 40
+
+
 def test_predictions_beat_the_most_common_successor(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     days = defaultdict(list)
