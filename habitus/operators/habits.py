@@ -21,7 +21,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from habitus.functions.columns import contains_pattern
 from habitus.session import materialize
 
 #: First steps that share a group.
@@ -155,6 +154,46 @@ def _mined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield habits()
 
 
+def _kept(days: _Days, habits: np.ndarray) -> np.ndarray:
+    """How many of ``habits``, all of one length, each day contains."""
+    beginnings, beginning = np.unique(habits[:, :-1], axis=0, return_inverse=True)
+    beginning, kept = beginning.ravel(), np.zeros(len(days.stops), np.int64)
+    ends = np.tile(days.before, (len(beginnings), 1))
+    for step in beginnings.T:
+        ends = days.after(ends, step)
+    at_once = max(1, CELLS // len(kept))
+    for i in range(0, len(habits), at_once):
+        here = slice(i, i + at_once)
+        kept += np.count_nonzero(days.last[habits[here, -1]] > ends[beginning[here]], axis=0)
+    return kept
+
+
+def _scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many habits of its group each day keeps."""
+    for batch in batches:
+        codes, known_at = _lists(batch["known"])
+        days, days_at = _lists(batch["days"])
+        flat, at = _lists(days)
+        habits, habits_at = _lists(batch["patterns"])
+        habit_steps, steps_at = _lists(habits)
+        codes, flat, habit_steps = codes.to_numpy(), flat.to_numpy(), habit_steps.to_numpy()
+        kept = [np.zeros(0, np.int64)]
+        for row in range(len(batch)):
+            known = codes[known_at[row] : known_at[row + 1]]
+            own = _Days([flat[at[d] : at[d + 1]] for d in range(days_at[row], days_at[row + 1])], len(known))
+            starts = steps_at[habits_at[row] : habits_at[row + 1] + 1]
+            sizes = np.diff(starts)
+            total = np.zeros(len(own.stops), np.int64)
+            for size in np.unique(sizes):
+                places = starts[:-1][sizes == size][:, None] + np.arange(size)
+                total += _kept(own, np.searchsorted(known, habit_steps[places]))
+            kept.append(total)
+        owner = pa.array(np.repeat(np.arange(len(batch)), np.diff(days_at)))
+        yield pa.RecordBatch.from_pydict(
+            {"entity_id": batch["entity_id"].take(owner), "window_start": batch["windows"].flatten(), "kept": pa.array(np.concatenate(kept), pa.int64())}
+        )
+
+
 def _code(step: Column) -> Column:
     return F.xxhash64(step, F.size(step))
 
@@ -203,15 +242,22 @@ def mine_entity_patterns(sequences: DataFrame, min_share: float = 0.5, max_steps
 def habit_adherence(sequences: DataFrame, habits: DataFrame) -> DataFrame:
     """How many of its entity's habits each sequence keeps: entity_id, window_start, habits, kept, share.
 
-    An entity's habits travel as one list, so every sequence is tested once and
-    in place. Sequences of entities without a habit give no row. Summed over an
-    entity's sequences, ``kept`` equals the frequencies of its habits.
+    Habits are dealt into groups by their first step, and a beginning that several
+    habits share is looked up once. Sequences of entities without a habit give no
+    row. Summed over an entity's sequences, ``kept`` equals the frequencies of its habits.
     """
-    own = habits.groupBy("entity_id").agg(F.collect_list("pattern").alias("patterns"))
-    kept = F.size(F.filter("patterns", lambda pattern: contains_pattern("sequence", pattern)))
-    counted = sequences.join(own, "entity_id").select(
-        "entity_id", "window_start", F.size("patterns").cast("long").alias("habits"), kept.cast("long").alias("kept")
-    )
+    coded = habits.select("entity_id", F.transform("pattern", _code).alias("codes"))
+    steps = coded.select("entity_id", F.explode("codes").alias("code")).distinct()
+    sizes = coded.groupBy("entity_id").agg(F.count(F.lit(1)).alias("habits"), F.max(F.size("codes")).alias("longest"))
+    own = steps.groupBy("entity_id").agg(F.sort_array(F.collect_list("code")).alias("known")).join(sizes, "entity_id")
+    own = materialize(own)
+    parts = F.ceil(F.size("known") / FIRST_STEPS)
+    part = F.pmod(F.array_position("known", F.element_at("codes", 1)) - 1, parts).cast("int")
+    patterns = coded.join(own, "entity_id").groupBy("entity_id", part.alias("part")).agg(F.collect_list("codes").alias("patterns"))
+    groups = _groups(sequences, own).join(patterns, ["entity_id", "part"]).join(own.select("entity_id", "known"), "entity_id")
+    kinds = f"entity_id {sequences.schema['entity_id'].dataType.simpleString()}, window_start timestamp, kept long"
+    kept = groups.mapInArrow(_scored, kinds).groupBy("entity_id", "window_start").agg(F.sum("kept").alias("kept"))
+    counted = kept.join(own.select("entity_id", "habits"), "entity_id").select("entity_id", "window_start", "habits", "kept")
     return counted.withColumn("share", F.col("kept") / F.col("habits"))
 
 

@@ -52,6 +52,8 @@ def test_habits_of_a_busy_entity_equal_counting_every_pattern(spark):
     sequences = spark.createDataFrame(rows, "entity_id string, window_start timestamp, sequence array<array<string>>")
     found = mine_entity_patterns(sequences, 0.5, 3)
     assert {tuple(int(s[0]) for s in r.pattern): r.frequency for r in found.collect()} == {p: counts[p] for p in habits}
+    kept = {r.window_start.day: (r.habits, r.kept) for r in habit_adherence(sequences, found).collect()}
+    assert kept == {d + 1: (len(habits), len(habits & patterns)) for d, patterns in enumerate(held)}
 
 
 def test_long_days_are_reduced_to_a_size_that_does_not_grow_with_them():
