@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import math
+import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -188,3 +189,14 @@ def test_the_size_of_the_routines_is_known_before_they_are_matched(spark):
     assert [row.pattern for row in routines.collect()] == [day]
     size = routines._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     assert size < 100_000
+
+
+def test_short_sequences_count_for_the_support_but_are_not_searched(spark):
+    rng = random.Random(5)  # sequences made up for the test
+    days = [[sorted({rng.choice("abcd"), rng.choice("abcd")}) for _ in range(rng.randint(1, 6))] for _ in range(60)]
+    sequences = spark.createDataFrame([(day,) for day in days], "sequence array<array<string>>")
+    found = mine_patterns(sequences, 0.2, 4, min_steps=3)
+    everything = mine_patterns(sequences, 0.2, 4).where(F.size("pattern") >= 3)
+    assert _patterns(found) == _patterns(everything) and found.count() > 0
+    one_long = spark.createDataFrame([([[str(i)] for i in range(300)],)] + [([["0"]],)] * 40, "sequence array<array<string>>")
+    assert mine_patterns(one_long, 0.05, 6, min_steps=6).isEmpty()
