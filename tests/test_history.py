@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import json
 
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from habitus import schemas
 from habitus.operators.contexts import compose_contexts
 from habitus.operators.pattern_history import snapshot_patterns
 from habitus.operators.settings import validate_settings
+from habitus.plans.history_jobs import backfill
 from habitus.sources.history import (
     HistoryStore,
     append_history,
@@ -109,3 +111,26 @@ def test_settings_are_read_as_stored(spark):
     assert got[8].error == "minsupport"
     assert got[9].error == "minsupport"
     assert got[10].valid and got[10].min_support == 1.0
+
+
+def test_runs_at_several_cut_offs_read_the_records_once(spark, workdir):
+    utc, steps = dt.timezone.utc, "ABCDEF"
+    # Made-up day of six activities; the last has no time and takes that of the run.
+    rows = [(i, "e1", dt.datetime(2025, 9, 8, 0, 0, tzinfo=utc) if a != "F" else None, {"act": a}) for i, a in enumerate(steps)]
+    uploaded = dt.datetime(2025, 9, 7, tzinfo=utc)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    schema = "context_id long, entity_id string, observed_at timestamp, situation map<string,string>"
+    records = spark.createDataFrame(rows, schema).withColumn("location", F.lit(None).cast("map<string,string>"))
+    records = records.withColumn("uploaded_at", F.lit(uploaded)).withColumn("entity_name", F.lit(None).cast("string"))
+    records = records.mapInArrow(counted, records.schema)
+    cut_offs = [dt.datetime(2025, 9, day, tzinfo=utc) for day in (6, 8, 9)]
+    found = backfill(records, cut_offs, os.path.join(workdir, "history")).collect()
+    # Before the upload there is nothing, and on the next day the last step is no longer part of the day.
+    assert [([s[0] for s in r.pattern], r.frequency) for r in found] == [([f"situation.act={a}" for a in steps], 1)]
+    assert read.value == len(rows)
